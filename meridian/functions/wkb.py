@@ -193,7 +193,7 @@ def wkb_point(col: Column) -> Column:
     x, y are the first vertex as stored (NaN for an empty point).  ``ok`` is
     False for bytes that do not decode as 2D WKB; NULL input gives NULL.
     """
-    return _wkb_point_udf(col)
+    return _wkb_point_udf.asNondeterministic()(col)
 
 
 def _geometry_batch(values: pa.Array) -> pa.Array:
@@ -216,7 +216,7 @@ def _wkb_geometry_udf(values: pa.Array) -> pa.Array:
 
 def wkb_to_geometry(col: Column) -> Column:
     """Decode any 2D WKB value into the geometry struct (NULL when unreadable)."""
-    return _wkb_geometry_udf(col)
+    return _wkb_geometry_udf.asNondeterministic()(col)
 
 
 def _flat_xy(xy: pa.StructArray):
@@ -302,7 +302,7 @@ def _geometry_wkb_udf(geoms: pa.Array) -> pa.Array:
 
 def geometry_to_wkb(col: Column) -> Column:
     """Encode the geometry struct as little-endian 2D WKB (NULL stays NULL)."""
-    return _geometry_wkb_udf(col)
+    return _geometry_wkb_udf.asNondeterministic()(col)
 
 
 def _point_wkb_batch(xs: pa.Array, ys: pa.Array) -> pa.BinaryArray:

@@ -70,7 +70,7 @@ def _valid_udf(geoms: pa.Array) -> pa.Array:
 
 def is_valid(g: Column) -> Column:
     """OGC validity of a geometry struct (planar; NULL is not valid, empty is valid)."""
-    return _valid_udf(g)
+    return _valid_udf.asNondeterministic()(g)
 
 
 def repair_geometries(df: DataFrame, geometry: str = "geometry") -> DataFrame:
@@ -80,7 +80,7 @@ def repair_geometries(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     (square units of the result).  Rows that stay invalid keep their original
     geometry and are flagged; NULL stays NULL.
     """
-    fix = _fix_udf(F.col(geometry))
+    fix = _fix_udf.asNondeterministic()(F.col(geometry))
     return (
         df.withColumn("_fix", fix)
         .withColumn(geometry, F.when(F.col("_fix.was_valid") | F.col("_fix.repaired").isNull(), F.col(geometry))

@@ -10,15 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.spatial_join import DEFAULT_CELL_SIZE, spatial_join
+from ..session import shared_dir
 from ..sources.tables import read_table
 from .standardize import clean_places, clean_regions
 
 REGION_KEY = ["source_file", "feature_index"]
 
 
-def regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized region layer (internal form) of ``data_dir``."""
-    return clean_regions(read_table(spark, data_dir, "admin_areas"))
+def regions(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
+    """Standardized region layer (internal form) of ``data_dir``.
+
+    The layer feeds several branches of most jobs (index cells, edges, corner
+    parities), so it is checkpointed to the shared folder once: repair runs a
+    single time and lineage is cut before the join.
+    """
+    df = clean_regions(read_table(spark, data_dir, "admin_areas"))
+    if materialize:
+        shared_dir(spark)
+        df = df.checkpoint(eager=True)
+    return df
 
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from ..functions.wkb import geometry_to_wkb, point_wkb, wkb_point
 from ..operators.columns import snake_case_columns
 from ..operators.crs import normalize_geometry_crs, normalize_xy_crs
 from ..operators.repair import repair_geometries
+from ..session import spread
 
 REGION_HELPERS = ("_was_valid", "_is_valid", "_planar_area")
 PLACE_HELPERS = ("_x", "_y", "_pt")
@@ -32,7 +33,7 @@ def parse_regions(raw: DataFrame) -> DataFrame:
 
     Adds ``_geojson_ok`` (False when the text is not readable GeoJSON).
     """
-    df = snake_case_columns(raw)
+    df = spread(snake_case_columns(raw))
     parsed = parse_geojson(F.col("geometry"))
     return df.withColumn("_geojson_ok", F.col("geometry").isNull() | parsed.isNotNull()).withColumn("geometry", parsed)
 
@@ -59,7 +60,7 @@ def regions_output(clean: DataFrame) -> DataFrame:
 
 def decode_places(raw: DataFrame) -> DataFrame:
     """Raw place rows, names snake-cased, with ``_pt`` = decoded WKB struct."""
-    df = snake_case_columns(raw)
+    df = spread(snake_case_columns(raw))
     return df.withColumn("_pt", wkb_point(F.col("geometry")))
 
 

@@ -39,3 +39,54 @@ def apply_recommended(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Zips the package next to the job's other files below the shared folder and
+    registers it with ``addPyFile``; deployments that already ship it with
+    ``--py-files`` can skip this.
+    """
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target_dir = work_path(spark, "pyfiles")
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        raise RuntimeError("ship the package with --py-files when the shared folder is not a local path")
+    target_dir = target_dir.replace("file://", "")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "meridian.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin a DataFrame over the cluster's cores when its scan yields fewer partitions.
+
+    Large inputs already arrive in many file splits, so this is a no-op there;
+    small single-file inputs otherwise keep one core busy through every
+    Python stage and the join.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
