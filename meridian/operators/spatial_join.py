@@ -197,6 +197,9 @@ def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geome
 
     if est_bytes <= broadcast_limit:
         joined = pts.join(F.broadcast(idx), ["cx", "cy"], "inner")
+    elif points.isStreaming:
+        # A stream cannot be pre-counted per cell; each micro-batch shuffles on the cell.
+        joined = pts.join(idx, ["cx", "cy"], "inner")
     else:
         # Salt cells that hold many points: the point side spreads over n salts,
         # the (small per cell) region side is copied to each salt.

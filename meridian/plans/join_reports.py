@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups
+from ..operators.quality import attach_row
 from . import layers
 
 
@@ -84,7 +85,7 @@ def count_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pt = layers.places(spark, data_dir).agg(F.countDistinct("ne_id").alias("places_total"))
     rg = layers.regions(spark, data_dir).agg(F.countDistinct("ne_id").alias("regions_total"))
-    return p.crossJoin(pt).crossJoin(rg)
+    return attach_row(attach_row(p, pt), rg)
 
 
 def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:

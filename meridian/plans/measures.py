@@ -57,8 +57,9 @@ def country_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                          F.countDistinct("ne_id").alias("region_count"))
     latest = _latest_per(areas, ["adm0_a3", "ne_id"])
     totals = latest.groupBy("adm0_a3").agg((F.sum(F.coalesce(F.col("area_m2"), F.lit(0.0))) / 1e6).alias("area_km2"))
-    return names.join(totals, F.col("adm0_a3").eqNullSafe(totals["adm0_a3"]), "left").select(
-        names["adm0_a3"], "admin_names", "region_count", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"))
+    totals = totals.withColumnRenamed("adm0_a3", "_code")
+    return names.join(totals, names["adm0_a3"].eqNullSafe(totals["_code"]), "left").select(
+        "adm0_a3", "admin_names", "region_count", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"))
 
 
 def region_density(spark: SparkSession, data_dir: str) -> DataFrame:

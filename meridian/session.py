@@ -85,6 +85,8 @@ def spread(df, min_partitions: int | None = None):
     small single-file inputs otherwise keep one core busy through every
     Python stage and the join.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
