@@ -307,8 +307,12 @@ def geometry_to_wkb(col: Column) -> Column:
 
 def _point_wkb_batch(xs: pa.Array, ys: pa.Array) -> pa.BinaryArray:
     n = len(xs)
-    x = np.asarray(xs.cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False), dtype="<f8")
-    y = np.asarray(ys.cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False), dtype="<f8")
+    x = np.asarray(xs.cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False), dtype="<f8").copy()
+    y = np.asarray(ys.cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False), dtype="<f8").copy()
+    # A NaN in either coordinate is the empty point, written as (NaN, NaN).
+    empty = np.isnan(x) | np.isnan(y)
+    x[empty] = np.nan
+    y[empty] = np.nan
     rec = np.zeros((n, 21), dtype=np.uint8)
     rec[:, 0] = 1
     rec[:, 1] = WKB_POINT

@@ -65,7 +65,7 @@ def _box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, h: float)
     )
 
 
-def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[str],
+def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[str] | None,
                  cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Index a region layer as one row per (region row, grid cell).
 
@@ -76,13 +76,18 @@ def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[st
     """
     h = _check_cell_size(cell_size)
     g = F.col(geometry)
-    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-    base = (
-        regions.where(g.isNotNull())
-        .withColumn("_copy", copy_no)
-        .withColumn("_rid", F.struct(*[F.col(k) for k in key], F.col("_copy")))
-        .drop("_copy")
-    )
+    if key:
+        # Repeated rows share the key; numbering the copies keeps each row distinct.
+        copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        base = (
+            regions.where(g.isNotNull())
+            .withColumn("_copy", copy_no)
+            .withColumn("_rid", F.struct(*[F.col(k) for k in key], F.col("_copy")))
+            .drop("_copy")
+        )
+    else:
+        # A materialized (checkpointed) layer reads back identically, so row ids are stable.
+        base = regions.where(g.isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
     attrs = [c for c in base.columns if c != geometry]
 
     boxes = F.filter(
@@ -174,13 +179,15 @@ def _contains(px: Column, py: Column, cx: Column, cy: Column, corner: Column, ce
 
 
 def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geometry: str = "geometry",
-                 region_key: list[str], cell_size: float = DEFAULT_CELL_SIZE,
+                 region_key: list[str] | None, cell_size: float = DEFAULT_CELL_SIZE,
                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                  hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """Inner join of points to the regions whose closed point set contains them.
 
     ``points`` needs double columns ``x`` and ``y``; ``regions`` a geometry
-    struct column and key columns that, with repeats numbered, identify a row.
+    struct column and key columns that, with repeats numbered, identify a row
+    (``region_key=None`` when ``regions`` is materialized, e.g. checkpointed,
+    so that generated row ids are stable).
     Column names of the two sides must not clash.  One output row per matching
     (point row, region row) pair; repeated rows on either side repeat pairs.
     """

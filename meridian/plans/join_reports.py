@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import rollups
 from ..operators.quality import attach_row
 from . import layers
+from .reports import publish_report
 
 
 def default_country(region_layer: DataFrame, column: str = "admin") -> str | None:
@@ -52,9 +53,13 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.region_rollup(layers.pairs(spark, data_dir))
 
 
-def top_regions(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """The 50 regions containing the most places, with the summed population of those places."""
-    return rollups.top_regions(region_rollup(spark, data_dir), k)
+def top_regions(spark: SparkSession, data_dir: str, k: int = 50, csv_path: str | None = None) -> DataFrame:
+    """The 50 regions containing the most places, with the summed population of those places.
+
+    The ranking is also written as a CSV report (header, plain-notation numbers).
+    """
+    top = rollups.top_regions(region_rollup(spark, data_dir), k)
+    return publish_report(top, "top_regions", rollups.rank_regions(top), csv_path)
 
 
 def country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,10 @@ def country_breakdown(spark: SparkSession, data_dir: str, country: str | None =
     country = country if country is not None else default_country(regs)
     regs = regs.where(F.col("admin") == F.lit(country))
     p = layers.pair_regions_places(regs, layers.places(spark, data_dir))
-    return rollups.country_breakdown(p, country)
+    ranked = rollups.country_breakdown(p, country)
+    order = [F.col("city_count").desc(), F.col("sum_pop_max").desc(), F.col("adm1_code").asc_nulls_last(),
+             F.col("province").asc_nulls_last()]
+    return publish_report(ranked, "country_breakdown", order)
 
 
 def country_breakdown_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +131,10 @@ def multi_region_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_attribute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (place, region) pairs where the place's country code differs from the region's."""
     p = layers.pairs(spark, data_dir)
+    differs = F.col("adm0_a3").isNull() | ~F.col("adm0_a3").eqNullSafe(F.col("region_adm0_a3"))
     return (
-        p.where(F.col("adm0_a3").isNull() | (F.col("adm0_a3") != F.col("region_adm0_a3"))
-                | F.col("region_adm0_a3").isNull())
-        .select("place_ne_id", F.col("adm0_a3").alias("place_adm0_a3"), "region_ne_id", "region_adm0_a3")
-        .distinct()
+        p.where(differs)
+        .groupBy("place_ne_id", "region_ne_id")
+        .agg(F.min("adm0_a3").alias("place_adm0_a3"), F.min("region_adm0_a3").alias("region_adm0_a3"))
+        .select("place_ne_id", "place_adm0_a3", "region_ne_id", "region_adm0_a3")
     )

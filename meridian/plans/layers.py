@@ -53,10 +53,24 @@ def pair_regions_places(region_layer: DataFrame, place_layer: DataFrame,
         F.col("source_file").alias("r_source_file"), F.col("feature_index").alias("r_feature_index"),
         "geometry",
     )
-    return spatial_join(pts, regs, x="_x", y="_y", region_key=["r_source_file", "r_feature_index"],
+    key = None if _is_materialized(region_layer) else ["r_source_file", "r_feature_index"]
+    return spatial_join(pts, regs, x="_x", y="_y", region_key=key,
                         cell_size=cell_size).drop("r_source_file", "r_feature_index")
 
 
+def _is_materialized(df: DataFrame) -> bool:
+    """True when the plan reads a checkpointed RDD through filters and projections only."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    node = plan
+    while True:
+        name = node.nodeName()
+        if name == "LogicalRDD":
+            return True
+        if name not in ("Project", "Filter") or node.children().size() != 1:
+            return False
+        node = node.children().apply(0)
+
+
 def pairs(spark: SparkSession, data_dir: str, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Point-in-region pairs of the standardized layers of ``data_dir``."""
     return pair_regions_places(regions(spark, data_dir), places(spark, data_dir), cell_size)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.measure import geodesic_area as _geodesic_area
 from . import layers
 from .join_reports import default_country
+from .reports import publish_report
 
 
 def region_areas(region_layer: DataFrame, keep: list[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def admin_area_ranking(spark: SparkSession, data_dir: str, country: str | None =
     areas = region_areas(regs.where(F.col("admin") == F.lit(country)), ["name", "adm1_code"])
     order = [F.col("area_km2").desc_nulls_last(), F.col("adm1_code").asc_nulls_last()]
     ranked = areas.withColumn("area_km2", _km2()).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.select("rank", "name", "adm1_code", "area_km2").orderBy("rank")
+    return publish_report(ranked.select("rank", "name", "adm1_code", "area_km2"), "admin_area_ranking", [F.col("rank")])
 
 
 def area_ranking_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
