@@ -43,6 +43,37 @@ def filter_attribute(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
+def latest_by(df: DataFrame, key: list[str], order: list[str], smallest: bool = False) -> DataFrame:
+    """One row per ``key``: the row with the greatest (or smallest) ``order`` tuple.
+
+    An aggregation (``max_by`` / ``min_by`` over a struct), so partial
+    aggregation shrinks every group map-side and a hot key never sorts in one task.
+    """
+    rest = [c for c in df.columns if c not in key]
+    pick = F.min_by if smallest else F.max_by
+    row = pick(F.struct(*[F.col(f"`{c}`") for c in rest]), F.struct(*[F.col(f"`{c}`") for c in order]))
+    return df.groupBy(*key).agg(row.alias("_row")).select(*key, *[F.col(f"_row.`{c}`").alias(c) for c in rest])
+
+
+def ranked(df: DataFrame, order: list, group: list[str] | None = None, name: str = "rank") -> DataFrame:
+    """Add a 1-based position in ``order`` (within ``group``) without a single-task window.
+
+    The rows are range-partitioned by (group, order) and materialized; each
+    task numbers its own rows per group, and the counts of earlier partitions
+    (one small row per partition and group) give the offsets.
+    """
+    group = group or []
+    keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    s = df.orderBy(*keys).withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+    local = s.withColumn("_i", F.row_number().over(Window.partitionBy("_p", *group).orderBy(*order)))
+    counts = s.groupBy("_p", *group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    join_on = [local["_p"] == offsets["_p"]] + [local[g].eqNullSafe(offsets[g]) for g in group]
+    out = local.join(offsets, join_on, "inner")
+    return out.select(*[local[c] for c in df.columns], (F.col("_off") + F.col("_i")).cast("int").alias(name))
+
+
 def head_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``rank``.
 

@@ -70,24 +70,26 @@ def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[st
     """Index a region layer as one row per (region row, grid cell).
 
     Output columns: every non-geometry column of ``regions``, ``_rid`` (unique
-    per input row, repeats included), ``cx``, ``cy``, ``corner`` (crossing
+    per distinct row), ``_copies`` (how many input rows it stands for), ``cx``, ``cy``, ``corner`` (crossing
     parity at the cell's south-east corner) and ``cell_edges`` (edges whose
     bounding box touches the cell).
     """
     h = _check_cell_size(cell_size)
     g = F.col(geometry)
     if key:
-        # Repeated rows share the key; numbering the copies keeps each row distinct.
-        copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        # Rows sharing the key are copies: index each distinct row once and carry
+        # its copy count (a map-side partial aggregation, so a large group of
+        # copies never lands whole in one task); pairs are replicated after matching.
+        others = [c for c in regions.columns if c not in key]
         base = (
             regions.where(g.isNotNull())
-            .withColumn("_copy", copy_no)
-            .withColumn("_rid", F.struct(*[F.col(k) for k in key], F.col("_copy")))
-            .drop("_copy")
+            .groupBy(*key).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_rid", F.struct(*[F.col(k) for k in key]))
         )
     else:
         # A materialized (checkpointed) layer reads back identically, so row ids are stable.
-        base = regions.where(g.isNotNull()).withColumn("_rid", F.monotonically_increasing_id())
+        base = regions.where(g.isNotNull()).withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+            "_copies", F.lit(1).cast("bigint"))
     attrs = [c for c in base.columns if c != geometry]
 
     boxes = F.filter(
@@ -225,4 +227,5 @@ def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geome
         joined = pts.join(idx, ["cx", "cy", "_salt"], "inner").drop("_salt")
 
     matched = joined.where(_contains(F.col(x), F.col(y), F.col("cx"), F.col("cy"), F.col("corner"), F.col("cell_edges"), h))
-    return matched.drop("cx", "cy", "corner", "cell_edges")
+    repeated = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
+    return repeated.drop("cx", "cy", "corner", "cell_edges", "_copies", "_copy")

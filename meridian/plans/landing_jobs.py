@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups
+from ..operators.columns import latest_by
 from ..session import work_path
 from ..sources.tables import read_table
 from . import layers
@@ -32,10 +33,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Per path: the first successful arrival by (fetched_at, arrival_id) and the arrival counts."""
     ok = F.col("http_status") == 200
-    w = Window.partitionBy("path").orderBy("fetched_at", "arrival_id")
-    first = (arrivals.where(ok).withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-             .select("path", F.col("arrival_id").alias("landed_arrival_id"), F.col("fetched_at").alias("landed_at"),
-                     "size_bytes", "content_sha256"))
+    succeeded = arrivals.where(ok).select("path", "fetched_at", "arrival_id", "size_bytes", "content_sha256")
+    first = latest_by(succeeded, ["path"], ["fetched_at", "arrival_id"], smallest=True).select(
+        "path", F.col("arrival_id").alias("landed_arrival_id"), F.col("fetched_at").alias("landed_at"),
+        "size_bytes", "content_sha256")
     counts = arrivals.groupBy("path").agg((F.count_if(ok) - 1).alias("skipped_arrivals"),
                                           F.count_if(~ok | F.col("http_status").isNull()).alias("failed_arrivals"))
     return first.join(counts, "path").select(
@@ -58,9 +59,7 @@ def land_raw_files(spark: SparkSession, data_dir: str, table: str | None = None)
 
 
 def _latest(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ne_id").orderBy(F.col("landed_at").desc(), F.col("source_file").desc(),
-                                            F.col("feature_index").desc())
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return latest_by(df, ["ne_id"], ["landed_at", "source_file", "feature_index"])
 
 
 def merge_feature_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:

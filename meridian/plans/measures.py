@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.columns import latest_by, ranked
 from ..operators.measure import geodesic_area as _geodesic_area
 from . import layers
 from .join_reports import default_country
@@ -31,23 +32,21 @@ def admin_area_ranking(spark: SparkSession, data_dir: str, country: str | None =
     country = country if country is not None else default_country(regs)
     areas = region_areas(regs.where(F.col("admin") == F.lit(country)), ["name", "adm1_code"])
     order = [F.col("area_km2").desc_nulls_last(), F.col("adm1_code").asc_nulls_last()]
-    ranked = areas.withColumn("area_km2", _km2()).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return publish_report(ranked.select("rank", "name", "adm1_code", "area_km2"), "admin_area_ranking", [F.col("rank")])
+    out = ranked(areas.withColumn("area_km2", _km2()), order)
+    return publish_report(out.select("rank", "name", "adm1_code", "area_km2"), "admin_area_ranking", [F.col("rank")])
 
 
 def area_ranking_all_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's regions ranked by geodesic area in one pass (window per country)."""
     areas = region_areas(layers.regions(spark, data_dir), ["admin", "ne_id", "name", "adm1_code"])
     order = [F.col("area_km2").desc_nulls_last(), F.col("adm1_code").asc_nulls_last(), F.col("ne_id").asc()]
-    w = Window.partitionBy("admin").orderBy(*order)
-    return areas.withColumn("area_km2", _km2()).select(
-        "admin", F.row_number().over(w).alias("rank"), "ne_id", "name", "adm1_code", "area_km2")
+    out = ranked(areas.withColumn("area_km2", _km2()), order, group=["admin"])
+    return out.select("admin", "rank", "ne_id", "name", "adm1_code", "area_km2")
 
 
 def _latest_per(df: DataFrame, key: list[str]) -> DataFrame:
     """The row with the greatest (source_file, feature_index) for each ``key``."""
-    w = Window.partitionBy(*key).orderBy(F.col("source_file").desc(), F.col("feature_index").desc())
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return latest_by(df, key, ["source_file", "feature_index"])
 
 
 def country_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
