@@ -180,31 +180,35 @@ def _contains(px: Column, py: Column, cx: Column, cy: Column, corner: Column, ce
     return (parity == 1) | F.exists(cell_edges, on_edge)
 
 
-def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geometry: str = "geometry",
-                 region_key: list[str] | None, cell_size: float = DEFAULT_CELL_SIZE,
-                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-                 hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
-    """Inner join of points to the regions whose closed point set contains them.
+class RegionIndex:
+    """A materialized cell index of a region layer with its measured size."""
 
-    ``points`` needs double columns ``x`` and ``y``; ``regions`` a geometry
-    struct column and key columns that, with repeats numbered, identify a row
-    (``region_key=None`` when ``regions`` is materialized, e.g. checkpointed,
-    so that generated row ids are stable).
-    Column names of the two sides must not clash.  One output row per matching
-    (point row, region row) pair; repeated rows on either side repeat pairs.
-    """
+    def __init__(self, cells: DataFrame, est_bytes: int, cell_size: float):
+        self.cells, self.est_bytes, self.cell_size = cells, est_bytes, cell_size
+
+
+def build_index(regions: DataFrame, *, geometry: str = "geometry", region_key: list[str] | None,
+                cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
+    """Build, checkpoint and measure the cell index of a region layer (reusable across joins)."""
     h = _check_cell_size(cell_size)
-    shared_dir(points.sparkSession)
+    shared_dir(regions.sparkSession)
     idx = region_cells(regions, geometry=geometry, key=region_key, cell_size=h)
     # Materialize the index once: it cuts lineage and lets its size be measured exactly.
     idx = idx.checkpoint(eager=True)
     stats = idx.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("cell_edges")), F.lit(0)).alias("ne")).first()
-    est_bytes = int(stats["n"]) * 512 + int(stats["ne"]) * 48
+    return RegionIndex(idx, int(stats["n"]) * 512 + int(stats["ne"]) * 48, h)
+
 
+def join_index(points: DataFrame, index: RegionIndex, *, x: str, y: str,
+               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+               hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Match points against a built region index (see :func:`spatial_join`)."""
+    h = index.cell_size
+    idx = index.cells
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull() & _finite(F.col(x)) & _finite(F.col(y)))
     pts = pts.withColumn("cx", F.floor(F.col(x) / h)).withColumn("cy", F.floor(F.col(y) / h))
 
-    if est_bytes <= broadcast_limit:
+    if index.est_bytes <= broadcast_limit:
         joined = pts.join(F.broadcast(idx), ["cx", "cy"], "inner")
     elif points.isStreaming:
         # A stream cannot be pre-counted per cell; each micro-batch shuffles on the cell.
@@ -229,3 +233,20 @@ def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geome
     matched = joined.where(_contains(F.col(x), F.col(y), F.col("cx"), F.col("cy"), F.col("corner"), F.col("cell_edges"), h))
     repeated = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
     return repeated.drop("cx", "cy", "corner", "cell_edges", "_copies", "_copy")
+
+
+def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geometry: str = "geometry",
+                 region_key: list[str] | None, cell_size: float = DEFAULT_CELL_SIZE,
+                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                 hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Inner join of points to the regions whose closed point set contains them.
+
+    ``points`` needs double columns ``x`` and ``y``; ``regions`` a geometry
+    struct column and key columns that, with repeats counted, identify a row
+    (``region_key=None`` when ``regions`` is materialized, e.g. checkpointed,
+    so that generated row ids are stable).
+    Column names of the two sides must not clash.  One output row per matching
+    (point row, region row) pair; repeated rows on either side repeat pairs.
+    """
+    index = build_index(regions, geometry=geometry, region_key=region_key, cell_size=cell_size)
+    return join_index(points, index, x=x, y=y, broadcast_limit=broadcast_limit, hot_cell_rows=hot_cell_rows)

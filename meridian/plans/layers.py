@@ -9,26 +9,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.spatial_join import DEFAULT_CELL_SIZE, spatial_join
+from ..operators.spatial_join import DEFAULT_CELL_SIZE, RegionIndex, build_index, join_index, spatial_join
 from ..session import shared_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_version
 from .standardize import clean_places, clean_regions
 
 REGION_KEY = ["source_file", "feature_index"]
 
 
+_MATERIALIZED: dict = {}
+
+
+def _memo_key(spark: SparkSession, data_dir: str, *extra) -> tuple:
+    return (spark.sparkContext.applicationId, table_version(spark, data_dir, "admin_areas"), *extra)
+
+
 def regions(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
     """Standardized region layer (internal form) of ``data_dir``.
 
     The layer feeds several branches of most jobs (index cells, edges, corner
-    parities), so it is checkpointed to the shared folder once: repair runs a
-    single time and lineage is cut before the join.
+    parities), so it is checkpointed to the shared folder once per application
+    and input version: repair runs a single time, lineage is cut before the
+    join, and later jobs of the same run reuse it.
     """
-    df = clean_regions(read_table(spark, data_dir, "admin_areas"))
-    if materialize:
+    if not materialize:
+        return clean_regions(read_table(spark, data_dir, "admin_areas"))
+    key = _memo_key(spark, data_dir, "regions")
+    if key not in _MATERIALIZED:
         shared_dir(spark)
-        df = df.checkpoint(eager=True)
-    return df
+        _MATERIALIZED[key] = clean_regions(read_table(spark, data_dir, "admin_areas")).checkpoint(eager=True)
+    return _MATERIALIZED[key]
+
+
+def _pair_region_columns(region_layer: DataFrame) -> DataFrame:
+    return region_layer.select(
+        F.col("ne_id").alias("region_ne_id"), "admin", F.col("name").alias("admin1_name"), "adm1_code",
+        F.col("adm0_a3").alias("region_adm0_a3"),
+        F.col("source_file").alias("r_source_file"), F.col("feature_index").alias("r_feature_index"),
+        "geometry",
+    )
+
+
+def region_index(spark: SparkSession, data_dir: str, cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
+    """Cell index of the whole standardized region layer, built once per application and input version."""
+    key = _memo_key(spark, data_dir, "index", float(cell_size))
+    if key not in _MATERIALIZED:
+        _MATERIALIZED[key] = build_index(_pair_region_columns(regions(spark, data_dir)), region_key=None,
+                                         cell_size=cell_size)
+    return _MATERIALIZED[key]
 
 
 def places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +71,8 @@ def pair_regions_places(region_layer: DataFrame, place_layer: DataFrame,
     Columns: place_ne_id, place_name, adm0name, adm0_a3, pop_max, _x, _y,
     region_ne_id, admin, admin1_name, adm1_code, region_adm0_a3, _rid.
     """
-    pts = place_layer.select(
-        F.col("ne_id").alias("place_ne_id"), F.col("name").alias("place_name"),
-        "adm0name", "adm0_a3", "pop_max", "_x", "_y",
-    )
-    regs = region_layer.select(
-        F.col("ne_id").alias("region_ne_id"), "admin", F.col("name").alias("admin1_name"), "adm1_code",
-        F.col("adm0_a3").alias("region_adm0_a3"),
-        F.col("source_file").alias("r_source_file"), F.col("feature_index").alias("r_feature_index"),
-        "geometry",
-    )
+    pts = place_points(place_layer)
+    regs = _pair_region_columns(region_layer)
     key = None if _is_materialized(region_layer) else ["r_source_file", "r_feature_index"]
     return spatial_join(pts, regs, x="_x", y="_y", region_key=key,
                         cell_size=cell_size).drop("r_source_file", "r_feature_index")
@@ -71,9 +91,18 @@ def _is_materialized(df: DataFrame) -> bool:
         node = node.children().apply(0)
 
 
+def place_points(place_layer: DataFrame) -> DataFrame:
+    return place_layer.select(
+        F.col("ne_id").alias("place_ne_id"), F.col("name").alias("place_name"),
+        "adm0name", "adm0_a3", "pop_max", "_x", "_y",
+    )
+
+
 def pairs(spark: SparkSession, data_dir: str, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
-    """Point-in-region pairs of the standardized layers of ``data_dir``."""
-    return pair_regions_places(regions(spark, data_dir), places(spark, data_dir), cell_size)
+    """Point-in-region pairs of the standardized layers of ``data_dir`` (index reused within a run)."""
+    index = region_index(spark, data_dir, cell_size)
+    return join_index(place_points(places(spark, data_dir)), index, x="_x", y="_y").drop(
+        "r_source_file", "r_feature_index")
 
 
 PAIR_COLUMNS = ["place_ne_id", "place_name", "adm0name", "adm0_a3", "pop_max",

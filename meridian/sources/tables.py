@@ -37,3 +37,14 @@ def require_columns(df: DataFrame, table: str, required: list[str]) -> None:
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"table {table!r} lacks required columns {missing}; found {df.columns}")
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """(path, modification time, length) of a table, to tell whether derived results are current."""
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return path, int(status.getModificationTime()), int(summary.getLength())
