@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups
-from ..operators.columns import latest_by
+from ..operators.columns import latest_by, ranked
 from ..session import work_path
 from ..sources.tables import read_table
 from . import layers
@@ -119,22 +119,25 @@ def incremental_rollup_merge(spark: SparkSession, data_dir: str, state_dir: str
     todo = landed.join(place_files, "path").select("path", "landed_at")
     if _exists(spark, log_path):
         todo = todo.join(spark.read.parquet(log_path).select("path"), "path", "left_anti")
-    pending = [r["path"] for r in todo.orderBy("landed_at", "path").collect()]
+    # Pending files are numbered once, in landed order, from a checkpoint, so
+    # the log appends below do not change the set; the driver only sees a count.
+    pending = ranked(todo, [F.col("landed_at").asc(), F.col("path").asc()], name="_ord")
+    n_pending = pending.count()
     regs = layers.regions(spark, data_dir)
     current_version, next_step = None, 0
     if _exists(spark, log_path):
         last = spark.read.parquet(log_path).orderBy(F.col("step").desc()).select("version", "step").first()
         if last:
             current_version, next_step = last["version"], int(last["step"]) + 1
-    step = files_per_step or max(1, len(pending))
-    for start in range(0, len(pending), step):
-        batch = pending[start:start + step]
-        places = clean_places(raw.where(F.col("source_file").isin(batch)))
+    step = files_per_step or max(1, n_pending)
+    for start in range(0, n_pending, step):
+        batch = pending.where((F.col("_ord") > start) & (F.col("_ord") <= start + step)).select("path")
+        places = clean_places(raw.join(batch.withColumnRenamed("path", "source_file"), "source_file", "left_semi"))
         increment = rollups.region_rollup(layers.pair_regions_places(regs, places))
         current = spark.read.parquet(current_version) if current_version else None
         version = f"{state}/rollup_{uuid.uuid4().hex}"
         _merge_rollups(current, increment).write.parquet(version)
-        log_rows = spark.createDataFrame([(p, version, next_step) for p in batch], "path string, version string, step long")
+        log_rows = batch.select("path", F.lit(version).alias("version"), F.lit(next_step).cast("long").alias("step"))
         log_rows.write.mode("append").parquet(log_path)
         current_version, next_step = version, next_step + 1
     if current_version is None:
