@@ -166,8 +166,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * np.maximum.reduceat(logits, starts).astype(float) + self.offset)))
 
 
-def fit_toxicity(texts: list[str | None], labels: np.ndarray, passes: int = 6, rate: float = 0.02, batch: int = 512) -> ToxicityModel:
-    """Train on whole texts with labels 0 or 1.
+def fit_toxicity(texts: list[str | None], labels: np.ndarray, passes: int = 6, steps: int = 250, rate: float = 0.02, batch: int = 128) -> ToxicityModel:
+    """Train on whole texts with labels 0 or 1, for at least ``passes`` passes and ``steps`` steps.
 
     Associations that a training document itself contributed would look better
     than they are, so each fold of documents is read with those of the others.
@@ -201,7 +201,7 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray, passes: int = 6, r
         score = x[:, :, 0].max(1) + x[:, :, 1].max(1)  # before training: the strongest associations in the window
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
         step = 0
-        for _ in range(passes):
+        for _ in range(max(passes, steps * batch // n)):
             top = np.array([first[i] + score[first[i] : first[i + 1]].argmax() for i in range(n)])
             clean = np.flatnonzero(np.repeat(y, np.diff(first)) == 0)
             more = random.choice(clean, min(len(clean), n // 4))
