@@ -87,6 +87,12 @@ def _xy(p: Column) -> Column:
     return F.struct(F.get(p, 0).cast("double").alias("x"), F.get(p, 1).cast("double").alias("y"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text can be read as JSON to its end; null for null."""
+    read = F.from_json(text, "type string, _broken string", {"columnNameOfCorruptRecord": "_broken"})
+    return F.when(text.isNotNull(), read["_broken"].isNull() & (F.trim(text) != ""))
+
+
 def parse_geojson(text: Column) -> Column:
     """Decode a GeoJSON geometry object (text) into the geometry struct.
 

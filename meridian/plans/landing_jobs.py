@@ -86,6 +86,7 @@ def latest_feature_versions(spark: SparkSession, data_dir: str, state_dir: str |
     version = f"{state}/current_{uuid.uuid4().hex}"
     merged.write.parquet(version)
     out = spark.read.parquet(version)
+    out.write.mode("overwrite").parquet(current_path)
     return out.select("ne_id", "source_file", "feature_index", "adm1_code", "name", "geometry",
                       F.size("files").cast("bigint").alias("versions"))
 

@@ -9,6 +9,7 @@ from ..functions.geometry import (
     all_vertices,
     flip_xy,
     is_empty,
+    is_json,
     lonlat_to_mercator_xy,
     mercator_to_lonlat_xy,
     part_count,
@@ -98,7 +99,7 @@ def read_geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "admin_areas")
     text = F.col("geometry")
     kind = F.from_json(text, "type string")["type"]
-    parsed = raw.withColumn("_kind", kind).withColumn("_g", F.from_json(text, "type string").isNotNull())
+    parsed = raw.withColumn("_kind", kind).withColumn("_g", is_json(text))
     from ..functions.geometry import parse_geojson
 
     g = parse_geojson(text)

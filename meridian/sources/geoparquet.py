@@ -15,13 +15,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 GEOPARQUET_VERSION = "1.0.0"
 
+# PROJJSON definition of EPSG:4326, as GeoParquet requires it in the footer.
+WGS84_PROJJSON = {
+    "$schema": "https://proj.org/schemas/v0.7/projjson.schema.json",
+    "type": "GeographicCRS",
+    "name": "WGS 84",
+    "datum": {
+        "type": "GeodeticReferenceFrame",
+        "name": "World Geodetic System 1984",
+        "ellipsoid": {"name": "WGS 84", "semi_major_axis": 6378137, "inverse_flattening": 298.257223563},
+    },
+    "coordinate_system": {
+        "subtype": "ellipsoidal",
+        "axis": [
+            {"name": "Geodetic latitude", "abbreviation": "Lat", "direction": "north", "unit": "degree"},
+            {"name": "Geodetic longitude", "abbreviation": "Lon", "direction": "east", "unit": "degree"},
+        ],
+    },
+    "id": {"authority": "EPSG", "code": 4326},
+}
+
 
 def geo_metadata(column: str = "geometry", crs: str = "EPSG:4326", geometry_types: list[str] | None = None) -> str:
     """The GeoParquet ``geo`` metadata document for one WKB column."""
     col = {"encoding": "WKB", "geometry_types": geometry_types or []}
-    if crs:
-        authority, code = crs.split(":")
-        col["crs"] = {"id": {"authority": authority, "code": int(code)}}
+    if crs != "EPSG:4326":
+        raise ValueError(f"layers are stored in EPSG:4326, not {crs}")
+    col["crs"] = WGS84_PROJJSON
     return json.dumps({"version": GEOPARQUET_VERSION, "primary_column": column, "columns": {column: col}})
 
 
