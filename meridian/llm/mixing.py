@@ -139,5 +139,4 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit: int = 3)
 def repeat_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), limit: int = 3) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as :func:`mix` takes it, with its own columns only."""
     whole = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
-    return (mix(whole, weights, limit).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .filter("col is not null").select("row.*"))
+    return (mix(whole, weights, limit).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*"))
