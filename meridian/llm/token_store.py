@@ -105,34 +105,57 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        # Byte-level vocabularies write a blank as this letter.
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.reset()
 
     def reset(self) -> None:
+        """Forget all words but the blank at the end of a text."""
         self.number: dict[str, int] = {}
         self.ids, self.ends = np.zeros(1 << 20, self.dtype), np.zeros(1 << 18, np.int64)
         self.used = 0
+        self.learn_each([" "])
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def learn(self, words: list[str]) -> None:
-        """Append the ids of words that were not met before."""
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            n = len(self.number) + 1
-            end = self.used + len(found.ids)
-            if end > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), len(found.ids)), self.dtype)))
-            if n >= len(self.ends):
-                self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-            self.ids[self.used : end] = found.ids
-            self.ends[n], self.used, self.number[word] = end, end, n - 1
+        """Keep the ids of new words, each with the blank before it: one call encodes all, and ids that open with a blank part them."""
+        ids = self.encode_whole("".join(words))
+        starts = np.flatnonzero(self.opens[ids])
+        if len(starts) == len(words) and starts[0] == 0:
+            self.keep(words, ids, np.append(starts[1:], len(ids)))
+        else:
+            self.learn_each(words)
+
+    def learn_each(self, words: list[str]) -> None:
+        for word in words:
+            ids = self.encode_whole(word)
+            self.keep([word], ids, np.array([len(ids)]))
+
+    def keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        known, used = len(self.number), self.used + len(ids)
+        if used > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), len(ids)), self.dtype)))
+        if known + len(words) >= len(self.ends):
+            self.ends = np.concatenate((self.ends, np.zeros(max(len(self.ends), len(words)), np.int64)))
+        self.ids[self.used : used] = ids
+        self.ends[known + 1 : known + 1 + len(words)] = self.used + ends
+        self.number.update(zip(words, range(known, known + len(words))))
+        self.used = used
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, self.dtype)
         words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else []
         if not words or _BLANKS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+            return self.encode_whole(text)
         if len(self.number) > self._WORDS:
             self.reset()
+        if words[0] not in self.number:
+            self.learn_each(words[:1])
         if new := [w for w in dict.fromkeys(words) if w not in self.number]:
             self.learn(new)
         at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
