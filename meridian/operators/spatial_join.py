@@ -8,6 +8,8 @@ cell:
 1. Every point gets one cell ``(floor(x / h), floor(y / h))``.
 2. Every region row gets the cells that its part-level bounding boxes cover,
    each with the list of the region's edges whose bounding box touches it.
+   A region too wide for cells of side ``h`` gets cells of twice the side, four
+   times, and so on, so no region fills the grid; points look up every side in use.
 3. Point-in-polygon parity (even-odd rule, exact comparisons, no tolerance)
    is the crossing count of the ray from the point towards +x.  That ray is
    split at the cell's east side ``X``: crossings inside the cell come from
@@ -39,6 +41,8 @@ from ..session import shared_dir
 DEFAULT_CELL_SIZE = 1.0
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 DEFAULT_HOT_CELL_ROWS = 2_000_000
+MAX_CELLS_ACROSS = 512
+CELL = ["_side", "cx", "cy"]
 
 
 def _check_cell_size(h: float) -> float:
@@ -52,11 +56,18 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-def _cell_range(lo: Column, hi: Column, h: float) -> Column:
+def _cell_side(boxes: Column, h: float) -> Column:
+    """``h`` doubled until no box is more than ``MAX_CELLS_ACROSS`` cells wide or high."""
+    half = F.array_max(F.transform(boxes, lambda b: F.greatest(b["xmax"] / 2 - b["xmin"] / 2, b["ymax"] / 2 - b["ymin"] / 2)))
+    doublings = F.ceil(F.log2(half / (h * MAX_CELLS_ACROSS / 2)))
+    return F.lit(h) * F.pow(F.lit(2.0), F.greatest(F.coalesce(doublings, F.lit(0)), F.lit(0)))
+
+
+def _cell_range(lo: Column, hi: Column, h: Column) -> Column:
     return F.sequence(F.floor(lo / h), F.floor(hi / h))
 
 
-def _box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, h: float) -> Column:
+def _box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, h: Column) -> Column:
     return F.flatten(
         F.transform(
             _cell_range(xmin, xmax, h),
@@ -70,7 +81,8 @@ def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[st
     """Index a region layer as one row per (region row, grid cell).
 
     Output columns: every non-geometry column of ``regions``, ``_rid`` (unique
-    per distinct row), ``_copies`` (how many input rows it stands for), ``cx``, ``cy``, ``corner`` (crossing
+    per distinct row), ``_copies`` (how many input rows it stands for),
+    ``_side`` (of the region's cells), ``cx``, ``cy``, ``corner`` (crossing
     parity at the cell's south-east corner) and ``cell_edges`` (edges whose
     bounding box touches the cell).
     """
@@ -90,41 +102,41 @@ def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[st
         # A materialized (checkpointed) layer reads back identically, so row ids are stable.
         base = regions.where(g.isNotNull()).withColumn("_rid", F.monotonically_increasing_id()).withColumn(
             "_copies", F.lit(1).cast("bigint"))
-    attrs = [c for c in base.columns if c != geometry]
-
     boxes = F.filter(
         component_boxes(g),
         lambda b: _finite(b["xmin"]) & _finite(b["ymin"]) & _finite(b["xmax"]) & _finite(b["ymax"]),
     )
+    base = base.withColumn("_side", _cell_side(boxes, h))
+    attrs, side = [c for c in base.columns if c != geometry], F.col("_side")
     cells = base.select(
         *attrs,
-        F.explode(F.array_distinct(F.flatten(F.transform(
-            boxes, lambda b: _box_cells(b["xmin"], b["ymin"], b["xmax"], b["ymax"], h))))).alias("cell"),
-    ).select(*attrs, F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"))
+        F.explode(F.flatten(F.transform(
+            boxes, lambda b: _box_cells(b["xmin"], b["ymin"], b["xmax"], b["ymax"], side)))).alias("cell"),
+    ).select(*attrs, F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy")).dropDuplicates(["_rid", "cx", "cy"])
 
-    e = base.select("_rid", F.explode(edges(g)).alias("e")).where(
+    e = base.select("_rid", "_side", F.explode(edges(g)).alias("e")).where(
         _finite(F.col("e.ax")) & _finite(F.col("e.ay")) & _finite(F.col("e.bx")) & _finite(F.col("e.by"))
     )
     e = e.select(
-        "_rid", "e",
+        "_rid", "_side", "e",
         F.least("e.ax", "e.bx").alias("minx"), F.greatest("e.ax", "e.bx").alias("maxx"),
         F.least("e.ay", "e.by").alias("lo"), F.greatest("e.ay", "e.by").alias("hi"),
     )
 
     # Edge lists per touched cell.
     cell_edges = (
-        e.select("_rid", "e", F.explode(_box_cells(F.col("minx"), F.col("lo"), F.col("maxx"), F.col("hi"), h)).alias("cell"))
+        e.select("_rid", "e", F.explode(_box_cells(F.col("minx"), F.col("lo"), F.col("maxx"), F.col("hi"), side)).alias("cell"))
         .groupBy("_rid", F.col("cell.cx").alias("cx"), F.col("cell.cy").alias("cy"))
         .agg(F.collect_list("e").alias("cell_edges"))
     )
 
-    # Areal edges crossing grid row line y = j*h (half-open: lo <= j*h < hi),
+    # Areal edges crossing grid row line y = j * side (half-open: lo <= j * side < hi),
     # keyed by the first column m whose east side X is at or west of the edge.
-    first_row = F.ceil(F.col("lo") / h)
-    last_row = F.ceil(F.col("hi") / h) - 1
+    first_row = F.ceil(F.col("lo") / side)
+    last_row = F.ceil(F.col("hi") / side) - 1
     straddle = (
         e.where(F.col("e.areal") & (first_row <= last_row))
-        .select("_rid", F.floor(F.col("minx") / h).alias("m"),
+        .select("_rid", F.floor(F.col("minx") / side).alias("m"),
                 F.explode(F.sequence(first_row, last_row)).alias("j"))
         .groupBy("_rid", "j", "m").agg((F.count("*") % 2).alias("c"))
         .where(F.col("c") == 1)
@@ -146,10 +158,10 @@ def region_cells(regions: DataFrame, *, geometry: str = "geometry", key: list[st
     )
 
 
-def _contains(px: Column, py: Column, cx: Column, cy: Column, corner: Column, cell_edges: Column, h: float) -> Column:
+def _contains(px: Column, py: Column, cx: Column, cy: Column, corner: Column, cell_edges: Column, side: Column) -> Column:
     """Exact closed-set point-in-region test for a point in cell (cx, cy)."""
-    east = (cx + 1).cast("double") * h
-    south = cy.cast("double") * h
+    east = (cx + 1).cast("double") * side
+    south = cy.cast("double") * side
 
     def cross(e):
         return (e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"])
@@ -181,10 +193,10 @@ def _contains(px: Column, py: Column, cx: Column, cy: Column, corner: Column, ce
 
 
 class RegionIndex:
-    """A materialized cell index of a region layer with its measured size."""
+    """A materialized cell index of a region layer with its measured size and the cell sides in use."""
 
-    def __init__(self, cells: DataFrame, est_bytes: int, cell_size: float):
-        self.cells, self.est_bytes, self.cell_size = cells, est_bytes, cell_size
+    def __init__(self, cells: DataFrame, est_bytes: int, sides: list[float]):
+        self.cells, self.est_bytes, self.sides = cells, est_bytes, sides
 
 
 def build_index(regions: DataFrame, *, geometry: str = "geometry", region_key: list[str] | None,
@@ -195,44 +207,46 @@ def build_index(regions: DataFrame, *, geometry: str = "geometry", region_key: l
     idx = region_cells(regions, geometry=geometry, key=region_key, cell_size=h)
     # Materialize the index once: it cuts lineage and lets its size be measured exactly.
     idx = idx.checkpoint(eager=True)
-    stats = idx.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("cell_edges")), F.lit(0)).alias("ne")).first()
-    return RegionIndex(idx, int(stats["n"]) * 512 + int(stats["ne"]) * 48, h)
+    stats = idx.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.size("cell_edges")), F.lit(0)).alias("ne"),
+                    F.sort_array(F.collect_set("_side")).alias("sides")).first()
+    # An edge in an array takes its place in the array, its null bits and eight bytes a field.
+    return RegionIndex(idx, int(stats["n"]) * 512 + int(stats["ne"]) * 8 * (2 + len(EDGE.fields)), stats["sides"] or [h])
 
 
 def join_index(points: DataFrame, index: RegionIndex, *, x: str, y: str,
                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """Match points against a built region index (see :func:`spatial_join`)."""
-    h = index.cell_size
-    idx = index.cells
+    idx, side = index.cells, F.col("_side")
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull() & _finite(F.col(x)) & _finite(F.col(y)))
-    pts = pts.withColumn("cx", F.floor(F.col(x) / h)).withColumn("cy", F.floor(F.col(y) / h))
+    pts = pts.withColumn("_side", F.explode(F.array(*map(F.lit, index.sides))) if len(index.sides) > 1 else F.lit(index.sides[0]))
+    pts = pts.withColumn("cx", F.floor(F.col(x) / side)).withColumn("cy", F.floor(F.col(y) / side))
 
     if index.est_bytes <= broadcast_limit:
-        joined = pts.join(F.broadcast(idx), ["cx", "cy"], "inner")
+        joined = pts.join(F.broadcast(idx), CELL, "inner")
     elif points.isStreaming:
         # A stream cannot be pre-counted per cell; each micro-batch shuffles on the cell.
-        joined = pts.join(idx, ["cx", "cy"], "inner")
+        joined = pts.join(idx, CELL, "inner")
     else:
         # Salt cells that hold many points: the point side spreads over n salts,
         # the (small per cell) region side is copied to each salt.
         hot = (
-            pts.groupBy("cx", "cy").count()
+            pts.groupBy(*CELL).count()
             .where(F.col("count") > hot_cell_rows)
-            .select("cx", "cy", F.least(F.ceil(F.col("count") / hot_cell_rows), F.lit(4096)).cast("int").alias("n_salt"))
+            .select(*CELL, F.ceil(F.col("count") / hot_cell_rows).cast("int").alias("n_salt"))
         )
         # At most (rows / hot_cell_rows) cells qualify, so this side is bounded by construction.
-        pts = pts.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
+        pts = pts.join(F.broadcast(hot), CELL, "left").withColumn(
             "_salt", F.when(F.col("n_salt").isNull(), F.lit(0)).otherwise(F.floor(F.rand(17) * F.col("n_salt")).cast("int"))
         ).drop("n_salt")
-        idx = idx.join(F.broadcast(hot), ["cx", "cy"], "left").withColumn(
+        idx = idx.join(F.broadcast(hot), CELL, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt"), F.lit(1)) - 1))
         ).drop("n_salt")
-        joined = pts.join(idx, ["cx", "cy", "_salt"], "inner").drop("_salt")
+        joined = pts.join(idx, [*CELL, "_salt"], "inner").drop("_salt")
 
-    matched = joined.where(_contains(F.col(x), F.col(y), F.col("cx"), F.col("cy"), F.col("corner"), F.col("cell_edges"), h))
+    matched = joined.where(_contains(F.col(x), F.col(y), F.col("cx"), F.col("cy"), F.col("corner"), F.col("cell_edges"), side))
     repeated = matched.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))))
-    return repeated.drop("cx", "cy", "corner", "cell_edges", "_copies", "_copy")
+    return repeated.drop(*CELL, "corner", "cell_edges", "_copies", "_copy")
 
 
 def spatial_join(points: DataFrame, regions: DataFrame, *, x: str, y: str, geometry: str = "geometry",

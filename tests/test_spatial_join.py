@@ -77,3 +77,17 @@ def test_shuffle_path_with_salting_matches_broadcast(spark):
     a = spatial_join(points, regions, x="x", y="y", region_key=["rid"])
     b = spatial_join(points, regions, x="x", y="y", region_key=["rid"], broadcast_limit=0, hot_cell_rows=5)
     assert sorted(a.select("pid", "rid").collect()) == sorted(b.select("pid", "rid").collect())
+
+
+def test_very_wide_region_gets_wider_cells(spark):
+    """Coordinates in metres without a label must not fill the grid with cells of one degree."""
+    wide = '{"type":"Polygon","coordinates":[[[-4000000,-3000000],[5000000,-2500000],[1000000,6000000],[-4000000,-3000000]]]}'
+    ring = [(-4e6, -3e6), (5e6, -2.5e6), (1e6, 6e6), (-4e6, -3e6)]
+    rnd = random.Random(5)
+    pts = [(i, rnd.uniform(-5e6, 6e6), rnd.uniform(-4e6, 7e6)) for i in range(300)] + [(900, 2.5, 2.5), (901, -4e6, -3e6), (902, 0.5, 0.5)]
+    regions = spark.createDataFrame([(1, REGIONS[1][0]), (9, wide)], "rid long, g string").withColumn(
+        "geometry", parse_geojson(F.col("g"))).drop("g")
+    expected = sorted((i, r) for i, x, y in pts for r, rings in ((1, REGIONS[1][1]), (9, [ring])) if _brute(x, y, rings))
+    for limits in ({}, {"broadcast_limit": 0, "hot_cell_rows": 5}):
+        got = spatial_join(spark.createDataFrame(pts, "pid long, x double, y double"), regions, x="x", y="y", region_key=["rid"], **limits)
+        assert sorted((r.pid, r.rid) for r in got.select("pid", "rid").collect()) == expected
