@@ -66,15 +66,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    target_dir = work_path(spark, "pyfiles")
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        raise RuntimeError("ship the package with --py-files when the shared folder is not a local path")
-    target_dir = target_dir.replace("file://", "")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "meridian.zip")
-    with open(target, "wb") as fh:
-        fh.write(buf.getvalue())
-    spark.sparkContext.addPyFile(target)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_path(spark, 'pyfiles')}/meridian.zip")
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    stream.write(buf.getvalue())
+    stream.close()
+    spark.sparkContext.addPyFile(target.toString())
     _SHIPPED.add(app)
 
 

@@ -9,7 +9,6 @@ so other GeoParquet readers recognise the layer.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,26 +44,34 @@ def geo_metadata(column: str = "geometry", crs: str = "EPSG:4326", geometry_type
     return json.dumps({"version": GEOPARQUET_VERSION, "primary_column": column, "columns": {column: col}})
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _open(uri: str):
+    """File system and path of a written file, for any store that Arrow can reach."""
+    from pyarrow import fs
 
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1) if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
-def _stamp(path: str, geo: str) -> str:
-    import pyarrow.parquet as pq
 
-    local = _local(path)
-    table = pq.read_table(local)
-    meta = dict(table.schema.metadata or {})
-    meta[b"geo"] = geo.encode()
-    tmp = local + ".geo-tmp"
-    pq.write_table(table.replace_schema_metadata(meta), tmp)
-    os.replace(tmp, local)
-    # The local file system keeps a checksum sidecar for the file written a moment
+def _stamp(uri: str, geo: str) -> str:
+    """Copy a part file row group by row group, with the ``geo`` entry in its footer, and put the copy in its place."""
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    store, path = _open(uri)
+    copy = path + ".geo-tmp"
+    with store.open_input_file(path) as source:
+        file = pq.ParquetFile(source)
+        schema = file.schema_arrow.with_metadata({**(file.schema_arrow.metadata or {}), b"geo": geo.encode()})
+        with pq.ParquetWriter(copy, schema, filesystem=store) as out:
+            for group in range(file.num_row_groups):
+                out.write_table(file.read_row_group(group).replace_schema_metadata(schema.metadata))
+    store.move(copy, path)
+    # Hadoop's local file system keeps a checksum beside the file written a moment
     # ago by this same job; it no longer matches the stamped content.
-    crc = os.path.join(os.path.dirname(local), "." + os.path.basename(local) + ".crc")
-    if os.path.exists(crc):
-        os.remove(crc)
-    return local
+    folder, name = path.rsplit("/", 1)
+    checksum = f"{folder}/.{name}.crc"
+    if store.get_file_info(checksum).type == fs.FileType.File:
+        store.delete_file(checksum)
+    return uri
 
 
 def write_geoparquet(df: DataFrame, path: str, column: str = "geometry", crs: str = "EPSG:4326",
@@ -88,6 +95,7 @@ def footer_geo(path: str) -> dict | None:
     """The decoded ``geo`` metadata of one written file (for inspection)."""
     import pyarrow.parquet as pq
 
-    meta = pq.read_schema(_local(path)).metadata or {}
+    store, path = _open(path)
+    meta = pq.read_schema(path, filesystem=store).metadata or {}
     raw = meta.get(b"geo")
     return json.loads(raw) if raw else None

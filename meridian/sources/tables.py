@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class MissingInputError(FileNotFoundError):
@@ -16,8 +15,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,6 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the files of a Parquet table, be it one file or a folder of part files.
+
+    The path is given as a pattern that fits only itself: Spark takes a plain
+    path for a folder and would refuse a single file.
+    """
+    path = path.rstrip("/")
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def require_columns(df: DataFrame, table: str, required: list[str]) -> None:
     """Fail naming the table and the absent columns (exact, case-sensitive names)."""
     missing = [c for c in required if c not in df.columns]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table, stream_table, table_path
 
 
 def landed_from_stream(arrivals: DataFrame) -> DataFrame:
@@ -26,9 +26,7 @@ def landed_from_stream(arrivals: DataFrame) -> DataFrame:
 
 def run_land_files(spark: SparkSession, source: str, schema, out_table: str, checkpoint: str,
                    max_files_per_trigger: int = 1) -> DataFrame:
-    folder, name = source.rstrip("/").rsplit("/", 1)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("pathGlobFilter", name).parquet(folder))
+    stream = stream_table(spark, source, schema, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_table)
