@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rollups
+from ..operators.holes import points_in_holes
 from ..operators.quality import attach_row
+from ..operators.spatial_join import join_index
 from . import layers
 from .reports import publish_report
 
@@ -106,17 +108,23 @@ def unmatched_places(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["source_file", "feature_index"]
     pts = pl.select(F.col("ne_id").alias("place_ne_id"), F.col("name").alias("place_name"), "adm0name", "adm0_a3",
                     "pop_max", "_x", "_y", *[F.col(k).alias(f"p_{k}") for k in key])
-    regs = layers.regions(spark, data_dir).select(
-        F.col("ne_id").alias("region_ne_id"), F.col("source_file").alias("r_source_file"),
-        F.col("feature_index").alias("r_feature_index"), "geometry")
-    from ..operators.spatial_join import spatial_join
-    matched = spatial_join(pts, regs, x="_x", y="_y", region_key=["r_source_file", "r_feature_index"])
+    matched = join_index(pts, layers.region_index(spark, data_dir), x="_x", y="_y")
     matched_keys = matched.select("p_source_file", "p_feature_index").distinct()
     out = pts.join(matched_keys, ["p_source_file", "p_feature_index"], "left_anti")
     return out.select(F.col("place_ne_id").alias("ne_id"), F.col("place_name").alias("name"), "adm0_a3",
                       F.col("_x").alias("lon"), F.col("_y").alias("lat"))
 
 
+def region_hole_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places strictly inside a hole of a region and not covered by it, to audit how the join treats holes."""
+    regs = layers.regions(spark, data_dir).select(
+        F.col("ne_id").alias("region_ne_id"), "admin", F.col("name").alias("admin1_name"), "adm1_code", "geometry")
+    pts = layers.places(spark, data_dir).select(
+        F.col("ne_id").alias("place_ne_id"), F.col("name").alias("place_name"), F.col("_x").alias("lon"), F.col("_y").alias("lat"))
+    return points_in_holes(pts, regs, x="lon", y="lat").select(
+        "region_ne_id", "admin", "admin1_name", "adm1_code", "place_ne_id", "place_name", "lon", "lat")
+
+
 def multi_region_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places matched by two or more distinct region features."""
     p = layers.pairs(spark, data_dir)
