@@ -137,12 +137,7 @@ def multi_region_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_attribute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (place, region) pairs where the place's country code differs from the region's."""
-    p = layers.pairs(spark, data_dir)
-    differs = F.col("adm0_a3").isNull() | ~F.col("adm0_a3").eqNullSafe(F.col("region_adm0_a3"))
-    return (
-        p.where(differs)
-        .groupBy("place_ne_id", "region_ne_id")
-        .agg(F.min("adm0_a3").alias("place_adm0_a3"), F.min("region_adm0_a3").alias("region_adm0_a3"))
-        .select("place_ne_id", "place_adm0_a3", "region_ne_id", "region_adm0_a3")
-    )
+    """Distinct (place, region) pairs, with their country codes, where the codes differ or either is null."""
+    same = F.coalesce(F.col("adm0_a3") == F.col("region_adm0_a3"), F.lit(False))
+    return layers.pairs(spark, data_dir).where(~same).select(
+        "place_ne_id", F.col("adm0_a3").alias("place_adm0_a3"), "region_ne_id", "region_adm0_a3").distinct()
