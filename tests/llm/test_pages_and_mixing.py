@@ -28,10 +28,21 @@ def test_page_text(spark):
             "<article><h1>Head &amp; {0}</h1><p><b>One\n  two {0}<br><p>Three</p><p>Always here</p></article><footer>End {0}</footer>")
     rows = [(i, "http://h.example/", page.replace("{0}", str(i)).replace("Three", f"Three {i * i}")) for i in range(12)] + [(90, None, None), (91, "http://z.example/", "")]
     found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Head & 3\n\nOne two 3\n\nThree 9" and found[90] == found[91] == ""
+    assert found[3] == "Head & 3\n\nOne two 3\n\nThree 9\n\nAlways here" and found[90] == found[91] == ""
     assert page_text.content_slots(rows[3][2], None)[1][-1] == "Always here"
 
 
+def test_template_is_what_different_pages_share(spark):
+    """Near copies of one story keep it; a line that different stories share goes."""
+    copy = "<body><div><h1>One story</h1><p>First part of the story.</p><p>Second part of it.</p><p>Day {0}</p></div>"
+    story = "<body><div><p>All rights reserved</p><p>Story {0} has a text of its own, number {0}.</p></div>"
+    rows = [(i, f"http://{host}.example/", page.replace("{0}", str(i))) for i in range(30) for host, page in (("copies", copy), ("stories", story))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(r.url[7:13], r.page_id): r.text for r in page_text.main_text(pages).collect()}
+    assert found["copies", 7] == "One story\n\nFirst part of the story.\n\nSecond part of it.\n\nDay 7"
+    assert found["storie", 7] == "Story 7 has a text of its own, number 7."
+
+
 def test_tree_matching_keeps_order():
     tree = lambda text: page_text._reference(text)[0]
     assert page_text.tree_match(tree("a(b() c(d()) e())"), tree("a(c(d()) b() e())"))[0] == 4
