@@ -43,6 +43,18 @@ def test_template_is_what_different_pages_share(spark):
     assert found["storie", 7] == "Story 7 has a text of its own, number 7."
 
 
+@pytest.mark.parametrize("html, texts", [
+    ('<html class="no-sidebar"><body class="has-sidebar widget"><article class="share"><p>Story</p><div class="ad">Buy</div></article>', ["Story"]),
+    ('<body id="header"><div class="sidebar"><main><p>Story</p></main></div>', ["Story"]),
+    ('<body><div class="no-sidebar"><p>Story</p></div><div class="left sidebar">Links</div>', ["Story"]),
+    ('<body><main><article>Story</article><div id="comments"><article>Reply</article></div></main>', ["Story"]),
+    ('<body><div class="comments"><article>Story</article></div>', ["Story"]),
+    ('<body><p>Story</p><div class="comments">Reply</div>', ["Story"]),
+])
+def test_names_leave_out_only_their_own_part(html, texts):
+    assert page_text.content_slots(html, None)[1] == texts
+
+
 def test_tree_matching_keeps_order():
     tree = lambda text: page_text._reference(text)[0]
     assert page_text.tree_match(tree("a(b() c(d()) e())"), tree("a(c(d()) b() e())"))[0] == 4
