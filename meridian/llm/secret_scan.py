@@ -4,8 +4,8 @@ Three patterns find credentials that look like ones (assignments, access keys,
 long hexadecimal runs).  Other long tokens are tested for randomness: the
 alphabet is inferred, and uniformity (chi-squared), runs of character classes
 and serial correlation each give the chance that a random string looks that
-way.  How many tokens of a length pass by accident is estimated from the whole
-corpus, and the bar for that length is set so that false finds stay rare.
+way.  How many tokens of a length pass by accident is estimated from the different
+tokens of the whole corpus, and the bar for that length is set so that false finds stay rare.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     by start and kind; ``rank`` is the position in ``KINDS``, positions count code
     points from 0 and ends are exclusive.  Matches of the three patterns always
     stay; randomness adds tokens that none of them overlaps.  Null texts are
-    empty.  Among the added tokens of a length class, about ``false_share`` at
+    empty.  Among the different added tokens of a length class, about ``false_share`` at
     most are expected to be ordinary ones.
     """
     spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
@@ -99,8 +99,10 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
          x.alias("span"), randomness(x["match"]).alias("chance"), F.length(F.bin(F.length(x["match"]))).alias("klass"))).alias("tokens"))
      .write.parquet(path))
     found = spark.read.parquet(path)
+    # Each token counts once, however many copies of a text hold it.
     counts = (found.select(F.explode("tokens").alias("t"))
-              .groupBy("t.klass", F.least(F.floor(F.col("t.chance") * _STEPS), F.lit(_STEPS - 1)).alias("level")).count().collect())
+              .select(F.xxhash64("t.span.match").alias("token"), "t.klass", F.least(F.floor(F.col("t.chance") * _STEPS), F.lit(_STEPS - 1)).alias("level"))
+              .distinct().groupBy("klass", "level").count().collect())
     bars = lowest_chances([tuple(r) for r in counts], false_share)
     known = F.create_map(*[F.lit(x) for pair in bars.items() for x in pair]) if bars else F.lit(None).cast("map<int,double>")
     passed = F.filter("tokens", lambda t: t["chance"] >= F.coalesce(known[t["klass"]], F.lit(2.0)))
@@ -108,7 +110,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
 
 
 def lowest_chances(counts: list[tuple[int, int, int]], false_share: float) -> dict[int, float]:
-    """The least chance that a token of each length class must have, from (class, level, tokens) over the whole corpus.
+    """The least chance that a token of each length class must have, from (class, level, different tokens) over the whole corpus.
 
     Random strings spread evenly over the scale, and its upper half holds hardly
     anything else, so that half tells how many there are.  What exceeds their

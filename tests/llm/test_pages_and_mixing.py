@@ -80,6 +80,18 @@ def test_randomness_separates_keys_from_words(spark):
     assert np.mean(np.array(score(keys)) > 0.05) > 0.9 and max(score(words)) < 0.05
 
 
+def test_copies_of_a_token_hide_no_keys(spark):
+    """The keys are random strings made up for the test."""
+    random = np.random.default_rng(3)
+    keys = ["".join(random.choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"), 40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(keys)), "doc_id long, text string")
+    chances = docs.select("text", secret_scan.randomness(F.col("text")).alias("p")).filter("p between 0.3 and 0.45").orderBy("text")
+    copies = spark.range(1000, 3000).select(F.col("id").alias("doc_id"), F.lit(chances.first().text).alias("text"))
+    found = lambda table: {r.doc_id for r in secret_scan.scan_secrets(table).collect() if r.found and r.doc_id < 1000}
+    alone = found(docs)
+    assert len(alone) > 150 and found(docs.unionByName(copies)) == alone
+
+
 def test_neighbours_on_a_curve(spark):
     random = np.random.default_rng(8)
     points = random.normal(size=(600, 3)) @ random.normal(size=(3, 12))
