@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from .components import connected_components
+from .joins import small_side
 
 _PIECE = 65_536  # shingles whose bits are unpacked at once
 
@@ -153,22 +154,30 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle: int = 4) -> Dat
         F.when(F.col("doc_id").isNotNull(), F.col("group")).alias("component_id"))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` with one row for each repeated ``doc_id`` (the smallest); rows without an id all stay."""
-    shared_dir(docs.sparkSession)
-    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return docs
-    once = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
-
-
 def keep_one_of_each_group(docs: DataFrame, distance: int = 4, shingle: int = 4) -> DataFrame:
-    """Rows of ``docs``, with all columns, less all but the smallest ``doc_id`` of each group of near duplicates.
+    """Rows of ``docs``, with all columns, less all but one of each group of near duplicates.
 
-    Of rows that share a ``doc_id`` one stays; rows without one all stay.
+    Only the texts decide what is a group: rows that share a ``doc_id`` but not
+    their text all stay, and copies without one go.  The row with the smallest
+    ``doc_id`` stays, null last.
     """
-    docs = one_row_per_id(docs)
-    groups = near_duplicates(docs, distance, shingle)
-    surplus = groups.filter("component_id <> doc_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    shared_dir(docs.sparkSession)
+    values = [x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]
+    # Two hashes tell rows apart where one of 64 bits would mix some up in a large table.
+    keys = {"_row": F.xxhash64(*values), "_row2": F.xxhash64(F.lit(1), *values)}
+    marks = docs.withColumns(keys).select(
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *keys).alias("best"), fingerprints("text", shingle).alias("mark")).checkpoint()
+    nodes = marks.groupBy("mark").agg(F.min("best").alias("best")).checkpoint()
+    roots = connected_components(near_links(nodes.select(F.col("mark").alias("node"), "mark"), distance))
+    kept = (nodes.join(roots.withColumnRenamed("node", "mark"), "mark", "left").groupBy(F.coalesce("root", "mark"))
+            .agg(F.min("best").alias("best")).select("best._row", "best._row2", F.lit(True).alias("kept")))
+    # Equal rows have one key; of those that stay, all but one go.
+    surplus = (marks.groupBy("best._row", "best._row2").count().join(kept, list(keys), "left")
+               .filter("kept is null or count > 1").select(*keys, "kept").checkpoint())
+    keyed, repeated = docs.withColumns(keys), surplus.filter("kept").select(*keys)
+    single = keyed.join(small_side(surplus.select(*keys)), list(keys), "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return single
+    once = (keyed.join(small_side(repeated), list(keys), "left_semi").groupBy(*keys)
+            .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return single.unionByName(once)

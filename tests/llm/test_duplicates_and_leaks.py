@@ -43,10 +43,18 @@ def test_odd_documents_are_grouped(spark):
     found = sorted((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(docs).collect())
     assert found == [(0, None), (1, 1), (3, 1), (4, 4), (4, 4), (5, 5), (7, 5), (9, 5)]
     kept = simhash.keep_one_of_each_group(docs)
-    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5]
+    assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [1, 4, 5]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_decide_which_documents_stay(spark):
+    """Ids may repeat or be missing; every different text stays once."""
+    rows = [(1, "a b c d e"), (1, "quite another text here"), (1, "a b c d e"), (None, "a b c d e"), (None, "only without id"), (None, "only without id"),
+            (2, "quite another text here")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d e"), (1, "quite another text here"), (None, "only without id")]
+
+
 def test_passages_survive_two_replaced_words():
     passage = [f"word{i}" for i in range(decontaminate.PASSAGE)]
     index = decontaminate.BenchmarkIndex([(1, " ".join(passage))])
