@@ -11,6 +11,7 @@ from ..session import shared_dir
 from ..sources.tables import read_table
 from .curve_search import nearest
 from .decontaminate import benchmark_overlaps
+from .fill_in_middle import fill_in_middle, restore
 from .labelled import fold, training_rows
 from .mixing import mix_sizes, word_count
 from .page_text import main_text
@@ -98,3 +99,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity(training_rows(docs, read_table(spark, data_dir, "labels"), "toxic", ~held_out, 5000))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model, spark).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXICITY_BAR).cast("int")))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle form: its cuts, and digests of the output and of the text restored from it."""
+    return (fill_in_middle(read_table(spark, data_dir, "documents"))
+            .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                    F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
