@@ -21,6 +21,7 @@ from .simhash import near_duplicates
 from .token_store import tokenize
 from .toxicity import toxicity_score, train_toxicity
 from .url_rules import judge_urls
+from .whitening import whiten
 
 # Rules of the crawl's URL filter: verdict, host with its subdomains, path prefix.
 URL_RULES = (
@@ -106,3 +107,12 @@ def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
     return (fill_in_middle(read_table(spark, data_dir, "documents"))
             .select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                     F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256")))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the 32 strongest components of all, one row for each vector and component."""
+    rows = whiten(read_table(spark, data_dir, "embeddings"), components=32)
+    of_component = lambda name: F.get(name, F.col("at"))
+    return (rows.select("*", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    of_component("explained").alias("explained"), "identity_error"))
