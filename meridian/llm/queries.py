@@ -21,6 +21,7 @@ from .simhash import near_duplicates
 from .token_store import tokenize
 from .toxicity import toxicity_score, train_toxicity
 from .url_rules import judge_urls
+from .warc import archive
 from .whitening import whiten
 
 # Rules of the crawl's URL filter: verdict, host with its subdomains, path prefix.
@@ -116,3 +117,9 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.select("*", F.posexplode("whitened").alias("at", "value"))
             .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
                     of_component("explained").alias("explained"), "identity_error"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as a WARC record, listed from the archive's files: size and digest of its payload, and the page that holds it for a revisit."""
+    return (archive(read_table(spark, data_dir, "pages"))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
