@@ -88,9 +88,14 @@ def _xy(p: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether a text can be read as JSON to its end; null for null."""
-    read = F.from_json(text, "type string, _broken string", {"columnNameOfCorruptRecord": "_broken"})
-    return F.when(text.isNotNull(), read["_broken"].isNull() & (F.trim(text) != ""))
+    """Whether a text is one JSON value, with nothing after it; null for null.
+
+    Spark's parsers stop at the end of the first value.  Inside brackets, text
+    after the value ends the list early, gives it more items or breaks it.
+    """
+    within = lambda before, after: F.concat(F.lit(before), text, F.lit(after))
+    read = F.from_json(within('{"v":', "}"), "v string, _broken string", {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"})
+    return F.when(text.isNotNull(), F.coalesce(F.json_array_length(within("[", "]")) == 1, F.lit(False)) & read["_broken"].isNull())
 
 
 def parse_geojson(text: Column) -> Column:
@@ -127,7 +132,7 @@ def parse_geojson(text: Column) -> Column:
         .when(kind == "MultiPolygon", a4.isNotNull())
         .otherwise(F.lit(False))
     )
-    return F.when(decodes, geom)
+    return F.when(decodes & is_json(text), geom)
 
 
 def all_rings(g: Column) -> Column:
