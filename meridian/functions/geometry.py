@@ -161,6 +161,21 @@ def is_empty(g: Column) -> Column:
     return F.when(g.isNotNull(), vertex_count(g) == 0)
 
 
+def ring_turn(ring: Column) -> Column:
+    """Twice the signed area of a ring, open or closed; positive if it runs counter-clockwise."""
+    # Seen from the first corner, so that large coordinates cost no digits.
+    x0, y0 = F.get(ring, 0)["x"], F.get(ring, 0)["y"]
+    pairs = F.arrays_zip(ring.alias("a"), F.concat(F.slice(ring, 2, F.greatest(F.size(ring), F.lit(1))), F.slice(ring, 1, 1)).alias("b"))
+    return F.aggregate(pairs, F.lit(0.0), lambda s, e: s + (e["a"]["x"] - x0) * (e["b"]["y"] - y0) - (e["b"]["x"] - x0) * (e["a"]["y"] - y0))
+
+
+def planar_area(g: Column) -> Column:
+    """Shells less holes in square units, whatever the ring direction; NULL for NULL."""
+    total = lambda items: F.aggregate(items, F.lit(0.0), lambda s, x: s + x)
+    ring = lambda r, k: F.abs(ring_turn(r)) / 2 * F.when(k == 0, 1.0).otherwise(-1.0)
+    return F.when(g.isNotNull(), total(F.transform(g["polygons"], lambda part: total(F.transform(part, ring)))))
+
+
 def all_vertices(g: Column) -> Column:
     """Every vertex of a geometry as one flat array<xy>."""
     return F.concat(g["points"], F.flatten(g["lines"]), F.flatten(all_rings(g)))

@@ -1,8 +1,7 @@
 """Validity flags and even-odd repair of a region layer.
 
-Validity is checked for every row inside Arrow batches; only invalid rows are
-rebuilt (noded, duplicate segments cancelled, faces traced), and only their
-repaired geometry travels back to the JVM, where it replaces the original.
+A quick check of every row finds the invalid ones.  Their edges are overlaid, and
+the area that lies within an odd number of rings takes the old shape's place.
 """
 
 from __future__ import annotations
@@ -12,60 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.arrow_geometry import GEOMETRY_ARROW, rows_from_arrow, to_arrow
-from ..functions.geometry import GEOMETRY
+from ..functions.arrow_geometry import rows_from_arrow
+from ..functions.geometry import make_geometry, planar_area
+from ..session import shared_dir
 from . import planar
+from .overlay import covered_area, ring_edges
 
-_FIX_TYPE = T.StructType([
-    T.StructField("was_valid", T.BooleanType()),
-    T.StructField("is_valid", T.BooleanType()),
-    T.StructField("area", T.DoubleType()),
-    T.StructField("repaired", GEOMETRY),
-])
-
-
-def _fix_batch(geoms: pa.Array) -> pa.StructArray:
-    rows = rows_from_arrow(geoms)
-    was, now, area, fixed = [], [], [], []
-    for g in rows:
-        ok = planar.is_valid(g)
-        was.append(ok if g is not None else False)
-        if g is None:
-            now.append(False)
-            area.append(None)
-            fixed.append(None)
-        elif ok:
-            now.append(True)
-            area.append(planar.polygons_area(g))
-            fixed.append(None)
-        else:
-            try:
-                r = planar.repair(g)
-                now.append(planar.is_valid(r))
-            except Exception:
-                r = None
-                now.append(False)
-            area.append(planar.polygons_area(r if r is not None else g))
-            fixed.append(r)
-    return pa.StructArray.from_arrays(
-        [pa.array(was, pa.bool_()), pa.array(now, pa.bool_()), pa.array(area, pa.float64()), to_arrow(fixed)],
-        fields=[pa.field("was_valid", pa.bool_()), pa.field("is_valid", pa.bool_()),
-                pa.field("area", pa.float64()), pa.field("repaired", GEOMETRY_ARROW)],
-    )
-
-
-@F.arrow_udf(_FIX_TYPE)
-def _fix_udf(geoms: pa.Array) -> pa.Array:
-    return _fix_batch(geoms)
-
-
-def _valid_batch(geoms: pa.Array) -> pa.Array:
-    return pa.array([planar.is_valid(g) for g in rows_from_arrow(geoms)], pa.bool_())
+_GRID = 2.0**-38  # new corners are rounded to this many units
 
 
 @F.arrow_udf(T.BooleanType())
 def _valid_udf(geoms: pa.Array) -> pa.Array:
-    return _valid_batch(geoms)
+    return pa.array([planar.is_valid(g) for g in rows_from_arrow(geoms)], pa.bool_())
 
 
 def is_valid(g: Column) -> Column:
@@ -74,19 +31,25 @@ def is_valid(g: Column) -> Column:
 
 
 def repair_geometries(df: DataFrame, geometry: str = "geometry") -> DataFrame:
-    """Replace invalid geometries by their even-odd repair.
+    """Replace invalid geometries by the even-odd interior of all their rings.
 
     Adds ``_was_valid``, ``_is_valid`` (after repair) and ``_planar_area``
-    (square units of the result).  Rows that stay invalid keep their original
-    geometry and are flagged; NULL stays NULL.
+    (square units of the result).  NULL stays NULL and counts as invalid.
+    Corners and points that are not finite are left out of repaired shapes.
     """
-    fix = _fix_udf.asNondeterministic()(F.col(geometry))
-    return (
-        df.withColumn("_fix", fix)
-        .withColumn(geometry, F.when(F.col("_fix.was_valid") | F.col("_fix.repaired").isNull(), F.col(geometry))
-                    .otherwise(F.col("_fix.repaired")))
-        .withColumn("_was_valid", F.col("_fix.was_valid"))
-        .withColumn("_is_valid", F.col("_fix.is_valid"))
-        .withColumn("_planar_area", F.col("_fix.area"))
-        .drop("_fix")
-    )
+    shared_dir(df.sparkSession)
+    g = F.col(geometry)
+    flagged = df.withColumn("_was_valid", F.coalesce(is_valid(g), F.lit(False))).checkpoint()
+    fine = flagged.filter(F.col("_was_valid") | g.isNull()).withColumn("_is_valid", F.col("_was_valid"))
+    broken = flagged.filter(~F.col("_was_valid") & g.isNotNull()).withColumn("_row", F.monotonically_increasing_id())
+    if not broken.isEmpty():
+        finite = lambda points: F.filter(points, lambda p: (F.abs(p["x"]) < float("inf")) & (F.abs(p["y"]) < float("inf")))
+        rings = F.transform(g["polygons"], lambda part: F.filter(F.transform(part, finite), lambda ring: F.size(ring) > 0))
+        area = covered_area(broken.select(F.col("_row").alias("key"), F.inline(ring_edges(rings))), _GRID, odd=True)
+        polygons = F.coalesce(F.col("_area.polygons"), F.filter(g["polygons"], lambda part: F.lit(False)))
+        kind = F.when(F.size(g["polygons"]) == 0, g["kind"]).when(F.size(polygons) > 1, "MultiPolygon").otherwise("Polygon")
+        repaired = make_geometry(kind, finite(g["points"]), F.transform(g["lines"], finite), polygons)
+        fixed = (broken.join(area.select(F.col("key").alias("_row"), F.col("geometry").alias("_area")), "_row", "left")
+                 .withColumn(geometry, repaired).select(*flagged.columns).withColumn("_is_valid", is_valid(g)))
+        fine = fine.unionByName(fixed)
+    return fine.withColumn("_planar_area", planar_area(g))
