@@ -190,11 +190,19 @@ def trace(a: np.ndarray, b: np.ndarray) -> list[list[np.ndarray]]:
     return list(polygons.values())
 
 
-def _trace_groups(table: pa.Table) -> pa.Table:
-    ends = [table[c].to_numpy() for c in _ENDS]
-    polygons = trace(np.column_stack(ends[:2]), np.column_stack(ends[2:]))
-    shape = {"kind": "Polygon" if len(polygons) == 1 else "MultiPolygon", "points": [], "lines": [], "polygons": polygons}
-    return pa.table({"key": table["key"].slice(0, 1), "geometry": to_arrow([shape])})
+def _polygons(edges: DataFrame, by: list[str]) -> DataFrame:
+    """Trace the directed outline edges of each group of ``by``."""
+    def traced(table: pa.Table) -> pa.Table:
+        ends = [table[c].to_numpy() for c in _ENDS]
+        polygons = trace(np.column_stack(ends[:2]), np.column_stack(ends[2:]))
+        shape = {"kind": "Polygon" if len(polygons) == 1 else "MultiPolygon", "points": [], "lines": [], "polygons": polygons}
+        return pa.table([*(table[c].slice(0, 1) for c in by), to_arrow([shape])], [*by, "geometry"])
+
+    keys = ", ".join(f"{c} {edges.schema[c].dataType.simpleString()}" for c in by)
+    return edges.select(*by, *_ENDS).groupBy(*by).applyInArrow(traced, f"{keys}, geometry {GEOMETRY.simpleString()}")
+
+
+_BACK = ["bx", "by", "ax", "ay"]
 
 
 def covered_area(edges: DataFrame, grid: float = 2.0**-30, odd: bool = False) -> DataFrame:
@@ -203,11 +211,19 @@ def covered_area(edges: DataFrame, grid: float = 2.0**-30, odd: bool = False) ->
     ``edges`` has the columns key, ax, ay, bx and by, with the covered side on the
     left.  With ``odd``, areas count that lie within an odd number of rings, and
     directions don't matter.  Coordinates are rounded to multiples of ``grid``;
-    areas narrower than that vanish.  Groups that cover nothing have no row.
+    areas narrower than that vanish.  Groups that cover nothing have no row, and
+    a null key is no group.
     """
     sides = covered_sides(noded(edges.withColumn("n", F.lit(1)), grid, odd))
     inside = (lambda c: F.pmod(F.col(c), F.lit(2)) == 1) if odd else (lambda c: F.col(c) > 0)
-    outline = sides.filter(inside("left") != inside("right"))
-    directed = [F.when(inside("left"), F.col(c)).otherwise(F.col(o)).alias(c) for c, o in zip(_ENDS, ["bx", "by", "ax", "ay"])]
-    key = edges.schema["key"].dataType.simpleString()
-    return outline.select("key", *directed).groupBy("key").applyInArrow(_trace_groups, f"key {key}, geometry {GEOMETRY.simpleString()}")
+    directed = [F.when(inside("left"), F.col(c)).otherwise(F.col(o)).alias(c) for c, o in zip(_ENDS, _BACK)]
+    return _polygons(sides.filter(inside("left") != inside("right")).select("key", *directed), ["key"])
+
+
+def covered_depths(edges: DataFrame, grid: float = 2.0**-30) -> DataFrame:
+    """Like ``covered_area``, but a geometry for each number of shapes that cover the same ground: (key, depth, geometry)."""
+    sides = covered_sides(noded(edges.withColumn("n", F.lit(1)), grid))
+    # An edge bounds the ground on its left, and seen the other way that on its right.
+    side = lambda depth, ends: F.struct(F.col(depth).cast("int").alias("depth"), *[F.col(c).alias(o) for c, o in zip(ends, _ENDS)])
+    both = sides.select("key", F.inline(F.array(side("left", _ENDS), side("right", _BACK))))
+    return _polygons(both.filter("depth > 0"), ["key", "depth"])
