@@ -227,3 +227,23 @@ def covered_depths(edges: DataFrame, grid: float = 2.0**-30) -> DataFrame:
     side = lambda depth, ends: F.struct(F.col(depth).cast("int").alias("depth"), *[F.col(c).alias(o) for c, o in zip(ends, _ENDS)])
     both = sides.select("key", F.inline(F.array(side("left", _ENDS), side("right", _BACK))))
     return _polygons(both.filter("depth > 0"), ["key", "depth"])
+
+
+def clipped(shapes: DataFrame, grid: float = 2.0**-38) -> DataFrame:
+    """Cut shapes (key, polygons, xmin, ymin, xmax, ymax), each with a key of its own, to their rectangle: (key, geometry).
+
+    Shapes without area in their rectangle have no row.
+    """
+    x0, y0, x1, y1 = (F.col(c) for c in ("xmin", "ymin", "xmax", "ymax"))
+    # Sides are found by looking east from within the rectangle, so edges wholly above, below or west of it don't matter.
+    near = ~((F.greatest("ax", "bx") < x0) | (F.greatest("ay", "by") < y0) | (F.least("ay", "by") > y1))
+    side = lambda *ends: F.struct(*[e.alias(c) for e, c in zip(ends, _ENDS)])
+    frame = F.array(side(x0, y0, x1, y0), side(x1, y0, x1, y1), side(x1, y1, x0, y1), side(x0, y1, x0, y0))
+    own = shapes.select("key", "xmin", "ymin", "xmax", "ymax", F.inline(ring_edges(F.col("polygons")))).filter(near).select("key", *_ENDS)
+    edges = own.unionByName(shapes.select("key", F.inline(frame))).withColumn("n", F.lit(1))
+    sides = covered_sides(noded(edges, grid)).join(shapes.select("key", "xmin", "ymin", "xmax", "ymax"), "key")
+    mx, my = (F.col("ax") + F.col("bx")) / 2, (F.col("ay") + F.col("by")) / 2
+    within = mx.between(x0 - grid, x1 + grid) & my.between(y0 - grid, y1 + grid)
+    inside = lambda c: F.col(c) > 1
+    directed = [F.when(inside("left"), F.col(c)).otherwise(F.col(o)).alias(c) for c, o in zip(_ENDS, _BACK)]
+    return _polygons(sides.filter(within & (inside("left") != inside("right"))).select("key", *directed), ["key"])

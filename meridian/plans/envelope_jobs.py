@@ -1,17 +1,19 @@
-"""Window queries over the standardized region layer and the cell layout that serves them."""
+"""Window queries over the standardized region layer, answered from its stored layout."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geometry import all_vertices, bbox
+from ..functions.geometry import all_vertices, bbox, planar_area
+from ..functions.wkb import geometry_to_wkb
+from ..operators.overlay import clipped
+from ..operators.window_layout import BOX, cells, windows_met, write_layout
 from ..session import work_path
 from ..sources.tables import read_table
 from . import layers
 
 DEFAULT_ENVELOPE = (-141.0, 41.0, -52.0, 84.0)
-WINDOW_CELL = 8.0
 
 
 def within(g: F.Column, xmin, ymin, xmax, ymax) -> F.Column:
@@ -40,11 +42,12 @@ def within(g: F.Column, xmin, ymin, xmax, ymax) -> F.Column:
 def within_envelope(spark: SparkSession, data_dir: str, envelope=DEFAULT_ENVELOPE) -> DataFrame:
     """Region features lying wholly within a lon/lat rectangle (repeats kept).
 
-    The bounding-box comparison is a plain filter on the layer, so when the
-    layer is stored by :func:`spatial_layout` Parquet statistics skip files.
+    The comparison with the stored boxes reaches the scan of the layout, so
+    Parquet statistics skip files outside the rectangle.
     """
-    regs = layers.regions(spark, data_dir)
-    return regs.where(within(F.col("geometry"), *envelope)).select("ne_id", "adm1_code", "name")
+    xmin, ymin, xmax, ymax = (float(v) for v in envelope)
+    boxed = (F.col("xmin") >= xmin) & (F.col("ymin") >= ymin) & (F.col("xmax") <= xmax) & (F.col("ymax") <= ymax)
+    return layers.region_layout(spark, data_dir).where(boxed & within(F.col("geometry"), xmin, ymin, xmax, ymax)).select("ne_id", "adm1_code", "name")
 
 
 def envelope_region_count(spark: SparkSession, data_dir: str, envelope=DEFAULT_ENVELOPE) -> DataFrame:
@@ -55,57 +58,49 @@ def envelope_region_count(spark: SparkSession, data_dir: str, envelope=DEFAULT_E
                     F.lit(ymax).alias("ymax"), "region_count")
 
 
-def envelope_batch_counts(spark: SparkSession, data_dir: str, cell: float = WINDOW_CELL) -> DataFrame:
-    """For every query window, the regions lying wholly within it.
-
-    A region can only be inside a window whose cell range covers the cell of
-    the region's south-west bbox corner, so windows are exploded over their
-    cells and equi-joined with the regions' corner cells, then checked exactly.
-    """
+def envelope_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every query window, the regions lying wholly within it."""
     windows = read_table(spark, data_dir, "query_windows")
-    regs = layers.regions(spark, data_dir)
-    b = bbox(F.col("geometry"))
-    r = regs.where(b.isNotNull()).select(
-        "geometry", F.floor(b["xmin"] / cell).alias("cx"), F.floor(b["ymin"] / cell).alias("cy"))
-    proper = (F.col("xmin") <= F.col("xmax")) & (F.col("ymin") <= F.col("ymax"))
-    wc = windows.where(proper).select(
-        "window_id", "xmin", "ymin", "xmax", "ymax",
-        F.explode(F.flatten(F.transform(
-            F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell)),
-            lambda cx: F.transform(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell)),
-                                   lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))).alias("c"))
-    wc = wc.select("window_id", "xmin", "ymin", "xmax", "ymax", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
-    hits = wc.join(r, ["cx", "cy"]).where(
-        within(F.col("geometry"), F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")))
-    counts = hits.groupBy("window_id").agg(F.count(F.lit(1)).alias("region_count"))
+    proper = windows.where((F.col("xmin") <= F.col("xmax")) & (F.col("ymin") <= F.col("ymax")))
+    areal = F.size("geometry.polygons") > 0
+    # Boxes decide for areas, so only points and lines travel with their geometry.
+    boxes = layers.region_layout(spark, data_dir).select(*BOX, areal.alias("areal"), F.when(~areal, F.col("geometry")).alias("geometry"))
+    edges = [F.col(f"window.{c}") for c in BOX]
+    hits = windows_met(boxes, proper).where(_holds(*edges) & (F.col("areal") | within(F.col("geometry"), *edges)))
+    counts = hits.groupBy(F.col("window.window_id").alias("window_id")).agg(F.count(F.lit(1)).alias("region_count"))
     return windows.select("window_id", "label").join(counts, "window_id", "left").select(
         "window_id", "label", F.coalesce("region_count", F.lit(0)).cast("bigint").alias("region_count"))
 
 
-def cell_layout(region_layer: DataFrame, cell: float = 1.0) -> DataFrame:
-    """One row per (region row, bbox cell): ids, bbox columns and integer cell coordinates."""
-    b = bbox(F.col("geometry"))
-    with_box = region_layer.where(b.isNotNull()).select(
-        "ne_id", "adm1_code", b["xmin"].alias("xmin"), b["ymin"].alias("ymin"), b["xmax"].alias("xmax"), b["ymax"].alias("ymax"))
-    cells = F.flatten(F.transform(
-        F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell)),
-        lambda cx: F.transform(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell)),
-                               lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
-    return with_box.select("*", F.explode(cells).alias("c")).select(
-        "ne_id", "adm1_code", "xmin", "ymin", "xmax", "ymax",
-        F.col("c.cx").cast("bigint").alias("cell_x"), F.col("c.cy").cast("bigint").alias("cell_y"))
+def _holds(xmin: F.Column, ymin: F.Column, xmax: F.Column, ymax: F.Column) -> F.Column:
+    """Whether a rectangle holds the whole box of a stored region."""
+    return (F.col("xmin") >= xmin) & (F.col("ymin") >= ymin) & (F.col("xmax") <= xmax) & (F.col("ymax") <= ymax)
+
+
+def extracts(layout: DataFrame, windows: DataFrame) -> DataFrame:
+    """The part of each stored region that lies in each window: the pair's columns with ``geometry`` cut, ``whole`` and ``planar_area``.
+
+    Only parts with an area count.  Windows without width or height have none.
+    Regions wholly within a window are returned as they are; the edges of the
+    others are overlaid with the window's frame.
+    """
+    proper = windows.where((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
+    edges = [F.col(f"window.{c}") for c in BOX]
+    pairs = windows_met(layout.where(F.size("geometry.polygons") > 0), proper).withColumn("whole", _holds(*edges))
+    cut = pairs.where(~F.col("whole")).withColumn("key", F.monotonically_increasing_id()).checkpoint()
+    parts = clipped(cut.select("key", F.col("geometry.polygons").alias("polygons"), *[e.alias(c) for e, c in zip(edges, BOX)]))
+    found = pairs.where("whole").unionByName(cut.drop("geometry").join(parts, "key").select(*pairs.columns))
+    return found.withColumn("planar_area", planar_area(F.col("geometry"))).where("planar_area > 0")
 
 
-def write_layout(layout: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the layout range-partitioned and sorted by cell, so each file holds a compact cell range
-    and its Parquet min/max statistics on cell and bbox columns prune window scans."""
-    n = partitions or layout.sparkSession.sparkContext.defaultParallelism
-    (layout.repartitionByRange(n, "cell_x", "cell_y").sortWithinPartitions("cell_x", "cell_y")
-     .write.mode("overwrite").parquet(path))
+def window_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every query window, the part of each region that lies in it."""
+    return extracts(layers.region_layout(spark, data_dir), read_table(spark, data_dir, "query_windows")).select(
+        "window.window_id", F.col("ne_id").alias("region_ne_id"), "adm1_code", "whole", "planar_area", geometry_to_wkb(F.col("geometry")).alias("geometry"))
 
 
 def spatial_layout(spark: SparkSession, data_dir: str, cell: float = 1.0, path: str | None = None) -> DataFrame:
-    """Store the region layer by grid cell with bbox columns, and read it back."""
+    """Store the region layer for window queries, and list the grid cells that each region's box meets."""
     target = path or work_path(spark, "spatial_layout")
-    write_layout(cell_layout(layers.regions(spark, data_dir), cell), target)
-    return spark.read.parquet(target)
+    write_layout(layers.regions(spark, data_dir), target, cell)
+    return spark.read.parquet(target).select("ne_id", "adm1_code", *BOX, F.inline(cells(*map(F.col, BOX), cell)))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.spatial_join import DEFAULT_CELL_SIZE, RegionIndex, build_index, join_index, spatial_join
-from ..session import shared_dir
+from ..operators.window_layout import write_layout
+from ..session import shared_dir, work_path
 from ..sources.tables import read_table, table_version
 from .standardize import clean_places, clean_regions
 
@@ -41,6 +42,16 @@ def regions(spark: SparkSession, data_dir: str, materialize: bool = True) -> Dat
     return _MATERIALIZED[key]
 
 
+def region_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardized region layer as stored for window queries, written once per application and input version."""
+    key = _memo_key(spark, data_dir, "layout")
+    if key not in _MATERIALIZED:
+        path = work_path(spark, "region_layout")
+        write_layout(regions(spark, data_dir), path)
+        _MATERIALIZED[key] = spark.read.parquet(path)
+    return _MATERIALIZED[key]
+
+
 def _pair_region_columns(region_layer: DataFrame) -> DataFrame:
     return region_layer.select(
         F.col("ne_id").alias("region_ne_id"), "admin", F.col("name").alias("admin1_name"), "adm1_code",
