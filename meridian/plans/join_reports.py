@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ..operators import rollups
 from ..operators.holes import points_in_holes
+from ..operators.nearest import nearest_regions
 from ..operators.quality import attach_row
-from ..operators.spatial_join import join_index
+from ..operators.spatial_join import RegionIndex, join_index
 from . import layers
 from .reports import publish_report
 
@@ -141,3 +142,26 @@ def country_attribute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     same = F.coalesce(F.col("adm0_a3") == F.col("region_adm0_a3"), F.lit(False))
     return layers.pairs(spark, data_dir).where(~same).select(
         "place_ne_id", F.col("adm0_a3").alias("place_adm0_a3"), "region_ne_id", "region_adm0_a3").distinct()
+
+
+def nearest_to_places(places: DataFrame, regions: DataFrame, index: RegionIndex) -> DataFrame:
+    """Add ``region_ne_id`` and ``distance_km`` of the nearest region to places (``lon``, ``lat``) that lie in none.
+
+    Longitudes 360 degrees apart are the same, so a place that lies in a region
+    after such a shift is at distance zero.  A place beyond 90 degrees of
+    latitude has no nearest region.
+    """
+    turned = places.select("lon", "lat", F.explode(F.array(F.lit(-360.0), F.lit(360.0))).alias("turn")).distinct().withColumn("x", F.col("lon") + F.col("turn"))
+    inside = (join_index(turned.filter(F.abs("lat") <= 90), index, x="x", y="lat").groupBy("lon", "lat").agg(F.min("region_ne_id").alias("inside_id")))
+    near = nearest_regions(places.select(F.col("lon").alias("x"), F.col("lat").alias("y")), regions.select(F.col("ne_id").alias("id"), "geometry"))
+    found = (near.withColumnsRenamed({"x": "lon", "y": "lat"}).join(inside, ["lon", "lat"], "left")
+             .select("lon", "lat", F.coalesce("inside_id", "id").alias("region_ne_id"),
+                     F.when(F.col("inside_id").isNotNull(), 0.0).otherwise(F.col("metres") / 1000).alias("distance_km")))
+    return places.join(found, ["lon", "lat"], "left")
+
+
+def nearest_region_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest region of every place that lies in none, whatever its country, and the distance to it."""
+    lost = unmatched_places(spark, data_dir).withColumnsRenamed({"ne_id": "place_ne_id", "name": "place_name"})
+    return (nearest_to_places(lost, layers.regions(spark, data_dir), layers.region_index(spark, data_dir))
+            .select("place_ne_id", "place_name", "region_ne_id", "distance_km"))
