@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.geometry import parse_geojson
 from ..operators import rollups
 from ..operators.columns import latest_by, ranked
+from ..operators.crs import normalize_geometry_crs
+from ..operators.versions import change_log
 from ..session import work_path
 from ..sources.tables import read_table
 from . import layers
@@ -91,6 +94,25 @@ def latest_feature_versions(spark: SparkSession, data_dir: str, state_dir: str |
                       F.size("files").cast("bigint").alias("versions"))
 
 
+def region_changes(regions: DataFrame, landed: DataFrame) -> DataFrame:
+    """For every landed version of a region feature, the columns that differ from the version before.
+
+    A version is what one landed file holds of an ``ne_id``; if it holds several
+    features of that id, the last one stands.  Rows of files that never landed
+    are left out.  Shapes are compared in degrees and may move by a millionth of one.
+    """
+    files = landed.select(F.col("path").alias("source_file"), "landed_at")
+    rows = regions.join(files, "source_file").withColumn("geometry", parse_geojson(F.col("geometry")))
+    versions = latest_by(normalize_geometry_crs(rows), ["ne_id", "source_file"], ["feature_index"])
+    compared = [c for c in regions.columns if c not in ("ne_id", "source_file", "feature_index", "crs")]
+    return change_log(versions, "ne_id", ["landed_at", "source_file"], compared, 1e-6).select("ne_id", "version", "source_file", "landed_at", "changed")
+
+
+def feature_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-delivery of a region feature changed."""
+    return region_changes(read_table(spark, data_dir, "admin_areas"), land_raw_files(spark, data_dir))
+
+
 def _merge_rollups(current: DataFrame | None, increment: DataFrame) -> DataFrame:
     keys = list(rollups.ROLLUP_KEYS)
     inc = increment.withColumnRenamed("admin_country", "admin")
