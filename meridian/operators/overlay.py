@@ -43,8 +43,8 @@ def ring_edges(polygons: Column) -> Column:
 
     def edges(ring: Column, is_shell: Column) -> Column:
         after = F.concat(F.slice(ring, 2, F.greatest(F.size(ring), F.lit(1))), F.slice(ring, 1, 1))
-        keeps = (ring_turn(ring) >= 0) == is_shell
-        return F.zip_with(ring, after, lambda a, b: F.when(keeps, edge(a, b)).otherwise(edge(b, a)))
+        # Chosen once for a ring, not once for each edge.
+        return F.when((ring_turn(ring) >= 0) == is_shell, F.zip_with(ring, after, edge)).otherwise(F.zip_with(after, ring, edge))
 
     return F.flatten(F.flatten(F.transform(polygons, lambda part: F.transform(part, lambda ring, k: edges(ring, k == 0)))))
 
