@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from .text import by_size, plain_words
 
-# Any 13 words of which up to two were replaced keep a place where one of the masks fits.
+# Any 13 words of which up to two were replaced keep a place where one of the masks fits, as do 10 to 12 words with one replaced.
 MASKS = ("11101011", "11001111")
 PASSAGE, REPLACED = 13, 2
-_SPAN = 8
+SHORTEST = 5  # words of an item that can be told from chance
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
-                     0xE7037ED1A0B428DB], np.uint64)
+                     0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F], np.uint64)
 _SLOT_BITS = 22
 
 
@@ -42,15 +42,23 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
-def seeds(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash of the masked words from every start position."""
-    count = max(0, len(words) - _SPAN + 1)
-    for number, mask in enumerate(MASKS):
-        total = np.full(count, number, np.uint64)
-        for factor, at in zip(_FACTORS, (i for i, bit in enumerate(mask) if bit == "1")):
-            total += words[at : at + count] * factor
-            total ^= total >> np.uint64(31)
-        yield total * _FACTORS[0]
+def masks_for(words: int) -> tuple[str, ...]:
+    """The masks that find an item of so many words; short ones are looked up whole, and without each word that may be replaced."""
+    if words >= 10:
+        return MASKS
+    whole = "1" * words
+    skipping = [whole[:i] + "0" + whole[i + 1 :] for i in range(words) if REPLACED * words // PASSAGE]
+    return (whole, *skipping) if words >= SHORTEST else ()
+
+
+def seeds(words: np.ndarray, mask: str) -> np.ndarray:
+    """The hash of the masked words from every start position."""
+    count = max(0, len(words) - len(mask) + 1)
+    total = np.full(count, int("1" + mask, 2), np.uint64)
+    for factor, at in zip(_FACTORS, (i for i, bit in enumerate(mask) if bit == "1")):
+        total += words[at : at + count] * factor
+        total ^= total >> np.uint64(31)
+    return total * _FACTORS[0]
 
 
 class BenchmarkIndex:
@@ -59,7 +67,8 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item for item, _ in items]
         self.words = [word_hashes(plain_words(text)) for _, text in items]
-        parts = [(seed, np.full(len(seed), i), np.arange(len(seed))) for i, w in enumerate(self.words) for seed in seeds(w)]
+        self.masks = sorted({mask for w in self.words for mask in masks_for(len(w))})
+        parts = [(seed, np.full(len(seed), i), np.arange(len(seed))) for i, w in enumerate(self.words) for seed in (seeds(w, m) for m in masks_for(len(w)))]
         empty = (np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int))
         seed, item, at = (np.concatenate(x) for x in zip(empty, *parts))
         order = np.argsort(seed, kind="stable")
@@ -70,7 +79,7 @@ class BenchmarkIndex:
     def overlaps(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(document, item, first word, equal words) of each verified passage; ``bounds`` cut ``words`` into documents."""
         found = set()
-        for seed in seeds(words):
+        for seed in (seeds(words, mask) for mask in self.masks):
             at = np.flatnonzero(self.slots[seed >> np.uint64(64 - _SLOT_BITS)])
             low, high = (np.searchsorted(self.seed, seed[at], side) for side in ("left", "right"))
             many = high - low
@@ -111,8 +120,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A passage is ``PASSAGE`` consecutive words (the whole item when it is
     shorter) of which at most ``REPLACED`` differ.  Case and punctuation are
-    ignored.  Items of fewer words than a mask spans are too short to tell from
-    chance and match nothing; null texts match nothing.
+    ignored.  An item of fewer than ``PASSAGE`` words may have one replaced, one
+    of fewer than seven none.  Items of fewer than ``SHORTEST`` words are too
+    short to tell from chance and match nothing; null texts match nothing.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (where the overlap starts in
     the document), ``equal_words`` and ``item_words``.

@@ -237,10 +237,12 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 1
     """Fit the model on columns ``text`` and ``label`` of at most ``max_rows`` rows.
 
     Texts of over ``max_chars`` characters are not trained on (all are scored),
-    which bounds the sample's size.  Rows without a label are ignored.
+    which bounds the sample's size.  Of more rows, a hash of the text picks those
+    to train on, however the table is stored.  Rows without a label are ignored.
     """
     rows = (labelled.filter(F.col("label").isNotNull() & (F.coalesce(F.length("text"), F.lit(0)) <= max_chars))
-            .select("text", F.col("label").cast("double").alias("label")).limit(max_rows).toPandas())
+            .select("text", F.col("label").cast("double").alias("label"))
+            .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).toPandas())
     rows = rows.assign(text=rows["text"].fillna("")).sort_values(["text", "label"])
     return fit_toxicity(rows["text"].tolist(), rows["label"].to_numpy())
 

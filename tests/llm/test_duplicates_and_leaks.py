@@ -64,6 +64,17 @@ def test_passages_survive_two_replaced_words():
     assert index.search([" ".join(passage[:7] + ["x"] * 3 + passage[7:]), "", None]) == []
 
 
+@pytest.mark.parametrize("size, replaced", [(4, None), (5, 0), (6, 0), (7, 1), (8, 1), (9, 1), (10, 1), (12, 1)])
+def test_short_items(size, replaced):
+    """An exact copy is found from five words on, one with any single word replaced from seven."""
+    item = [f"word{i}" for i in range(size)]
+    index = decontaminate.BenchmarkIndex([(1, " ".join(item)), (2, " ".join(f"long{i}" for i in range(20)))])
+    assert bool(index.search(["before " + " ".join(item) + " after"])) == (replaced is not None)
+    for at in range(size):
+        changed = " ".join("other" if i == at else w for i, w in enumerate(item))
+        assert bool(index.search([f"before {changed} after"])) == bool(replaced), at
+
+
 def test_leaking_documents_are_listed_and_dropped(spark):
     item = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, "start " + item), (2, "clean words"), (3, None), (1, "start " + item)], "doc_id long, text string")

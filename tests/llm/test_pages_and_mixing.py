@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -50,11 +51,20 @@ def test_template_is_what_different_pages_share(spark):
     ('<body><main><article>Story</article><div id="comments"><article>Reply</article></div></main>', ["Story"]),
     ('<body><div class="comments"><article>Story</article></div>', ["Story"]),
     ('<body><p>Story</p><div class="comments">Reply</div>', ["Story"]),
+    ('<body><form action="/"><input name="q"><div><article><p>Story</p><form><p>Vote</p></form></article></div></form>', ["Story"]),
+    ('<body><p>Story</p><!-- never closed > <p>Hidden</p>', ["Story"]),
 ])
 def test_names_leave_out_only_their_own_part(html, texts):
     assert page_text.content_slots(html, None)[1] == texts
 
 
+def test_open_tags_take_linear_time():
+    """A megabyte of tags that never close was built for this test."""
+    began = time.monotonic()
+    assert page_text.content_slots("<p>Story</p>" + "<a " * 350_000, None)[1][0].startswith("Story")
+    assert time.monotonic() - began < 5
+
+
 def test_tree_matching_keeps_order():
     tree = lambda text: page_text._reference(text)[0]
     assert page_text.tree_match(tree("a(b() c(d()) e())"), tree("a(c(d()) b() e())"))[0] == 4
