@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.columns import latest_by, ranked
+from ..operators.label_point import with_label_points
 from ..operators.measure import geodesic_area as _geodesic_area
 from . import layers
 from .join_reports import default_country
@@ -74,3 +75,8 @@ def region_density(spark: SparkSession, data_dir: str) -> DataFrame:
         "region_ne_id", "adm1_code", "city_count", km2.alias("area_km2"),
         F.when(km2.isNull() | (km2 == 0), F.lit(None).cast("double")).otherwise(F.col("city_count") / km2 * 1000).alias("density"),
     )
+
+
+def label_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to print each region's name on the web map: the inner point farthest from all borders, and its distance from them in map metres."""
+    return with_label_points(layers.regions(spark, data_dir).select("ne_id", "adm1_code", "name", "geometry"))

@@ -66,7 +66,7 @@ def geo_metadata(column: str = "geometry", crs: str | None = "EPSG:4326", geomet
     return json.dumps({"version": GEOPARQUET_VERSION, "primary_column": column, "columns": {column: col}})
 
 
-def _open(uri: str):
+def open_store(uri: str):
     """File system and path of a written file, for any store that Arrow can reach."""
     from pyarrow import fs
 
@@ -78,7 +78,7 @@ def _stamp(uri: str, geo: str) -> str:
     import pyarrow.parquet as pq
     from pyarrow import fs
 
-    store, path = _open(uri)
+    store, path = open_store(uri)
     copy = path + ".geo-tmp"
     with store.open_input_file(path) as source:
         file = pq.ParquetFile(source)
@@ -149,7 +149,7 @@ def footer_geo(path: str) -> dict | None:
     """The decoded ``geo`` metadata of one written file (for inspection)."""
     import pyarrow.parquet as pq
 
-    store, path = _open(path)
+    store, path = open_store(path)
     meta = pq.read_schema(path, filesystem=store).metadata or {}
     raw = meta.get(b"geo")
     return json.loads(raw) if raw else None
