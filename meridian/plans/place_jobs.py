@@ -1,4 +1,4 @@
-"""Jobs that make places easier to use: populations without gaps, a search index."""
+"""Jobs that make places easier to use: populations without gaps, a search index, urban areas."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.wkb import geometry_to_wkb
+from ..operators.clusters import group_places
 from ..operators.columns import latest_by
 from ..operators.population import fill_population
 from ..operators.search_index import best_by_prefix
@@ -34,3 +36,9 @@ def place_search_index(spark: SparkSession, data_dir: str, k: int = 10, path: st
     best = best_by_prefix(distinct_places(layers.places(spark, data_dir), "name", "pop_max"), k).checkpoint()
     log.info("wrote %d files to %s", write_lookup(best, target, "prefix", "rank"), target)
     return best
+
+
+def urban_areas(spark: SparkSession, data_dir: str, reach: float = 10_000.0, least: int = 3) -> DataFrame:
+    """Places within 10 km of each other, directly or through others, as urban areas with outline and population, so that maps can show whole cities."""
+    places = distinct_places(layers.places(spark, data_dir).filter("_y between -90 and 90"), "name", "pop_max")
+    return group_places(places, reach, least).withColumn("geometry", geometry_to_wkb(F.col("geometry")))
