@@ -23,7 +23,7 @@ from .components import connected_components
 from .nearest import distance, in_space
 
 _SIDE_BITS = 21  # of a cube's number along each axis
-_CHUNK = 500  # positions of one cube that are compared at once
+_CHUNK = 500  # positions of a part of a cube that are compared at once
 _HULL = 100_000  # places of one area whose hull a task finds at once
 
 
@@ -42,6 +42,12 @@ def _cube(lon: Column, lat: Column, side: float) -> Column:
     return number
 
 
+def _side(reach: float) -> float:
+    """Side of cubes whose places are all within ``reach``, however much the ellipsoid bends."""
+    bend = WGS84_A * (1 - WGS84_F) ** 2
+    return float(0.999 * 2 * bend * np.sin(reach / bend / 2) / np.sqrt(3))
+
+
 def close_cubes(positions: DataFrame, reach: float) -> DataFrame:
     """Pairs (a, b) of neighbouring cubes that hold positions (cube, x, y) at most ``reach`` metres apart."""
 
@@ -57,25 +63,27 @@ def close_cubes(positions: DataFrame, reach: float) -> DataFrame:
                              for part in np.array_split(order, len(order) // 1000 + 1) if len(part)))
         return pd.Series(found, dtype=bool)
 
-    counts = positions.groupBy("cube").agg(F.ceil(F.count("*") / _CHUNK).alias("parts"))
-    chunks = (positions.join(counts, "cube").withColumn("part", F.pmod(F.xxhash64("x", "y"), F.col("parts")))
-              .groupBy("cube", "part", "parts").agg(F.collect_list(F.struct("x", "y")).alias("at"))
-              .select("cube", "part", "parts", F.col("at.x").alias("x"), F.col("at.y").alias("y"))).checkpoint()
+    # Boxes around parts of a cube settle nearly all pairs; only parts whose boxes can't tell are compared place by place.
+    inner = positions.withColumn("part", _cube(F.col("x"), F.col("y"), _side(reach) / 4)).withColumn("at", F.array(*_space(F.col("x"), F.col("y"))))
+    corner = lambda pick: F.array(*[pick(F.col("at")[axis]) for axis in range(3)])
+    boxes = inner.groupBy("cube", "part").agg(corner(F.min).alias("low"), corner(F.max).alias("high"), F.ceil(F.count("*") / _CHUNK).alias("chunks")).checkpoint()
     steps = [sum(d << _SIDE_BITS * (2 - axis) for axis, d in enumerate(step)) for step in product(range(-2, 3), repeat=3)]
-    cubes = chunks.select("cube").distinct()
+    cubes = boxes.select("cube").distinct()
     near = (cubes.select(F.col("cube").alias("a"), F.explode(F.array(*[F.lit(s).cast("long") for s in steps if s > 0])).alias("step"))
             .select("a", (F.col("a") + F.col("step")).alias("b")).join(cubes.select(F.col("cube").alias("b")), "b", "left_semi"))
-
-    def compare(pairs: DataFrame, side: DataFrame) -> DataFrame:
-        a, b = (side.select(*[F.col(c).alias(name + c) for c in side.columns]) for name in "ab")
-        return (pairs.join(a, F.col("a") == F.col("acube")).join(b, F.col("b") == F.col("bcube"))
-                .withColumn("linked", linked.asNondeterministic()("ax", "ay", "bx", "by")))
-
-    # Most pairs of crowded cubes are settled by their first chunks; only the others compare all.
-    rough = chunks.groupBy("cube").agg(F.min_by(F.struct("x", "y", "parts"), "part").alias("first")).select("cube", "first.*")
-    first = compare(near, rough).select("a", "b", "linked", ((F.col("aparts") > 1) | (F.col("bparts") > 1)).alias("more")).checkpoint()
-    rest = compare(first.filter("more and not linked").select("a", "b"), chunks).filter("linked").select("a", "b").distinct()
-    return first.filter("linked").select("a", "b").unionByName(rest)
+    side = lambda table, name: table.select(F.col("cube").alias(name), *[F.col(c).alias(name + c) for c in table.columns if c != "cube"])
+    length = lambda along: F.sqrt(sum(along(axis) * along(axis) for axis in range(3)))
+    gap = length(lambda i: F.greatest(F.lit(0.0), F.col("blow")[i] - F.col("ahigh")[i], F.col("alow")[i] - F.col("bhigh")[i]))
+    far = length(lambda i: F.greatest(F.col("bhigh")[i] - F.col("alow")[i], F.col("ahigh")[i] - F.col("blow")[i]))
+    pairs = (near.join(side(boxes, "a"), "a").join(side(boxes, "b"), "b").filter(gap <= reach)
+             .select("a", "b", "apart", "bpart", (far <= _side(reach) * np.sqrt(3)).alias("sure"))).checkpoint()
+    sure = pairs.filter("sure").select("a", "b").distinct()
+    chunks = (inner.join(boxes.select("cube", "part", "chunks"), ["cube", "part"])
+              .groupBy("cube", "part", F.pmod(F.xxhash64("x", "y"), F.col("chunks"))).agg(F.collect_list(F.struct("x", "y")).alias("at"))
+              .select("cube", "part", F.col("at.x").alias("x"), F.col("at.y").alias("y")))
+    found = (pairs.join(sure, ["a", "b"], "left_anti").join(side(chunks, "a"), ["a", "apart"]).join(side(chunks, "b"), ["b", "bpart"])
+             .filter(linked.asNondeterministic()("ax", "ay", "bx", "by")).select("a", "b").distinct())
+    return sure.unionByName(found)
 
 
 def hull(points: np.ndarray) -> np.ndarray:
@@ -112,13 +120,10 @@ def group_places(places: DataFrame, reach: float = 10_000.0, least: int = 3) ->
     longitudes moved by full turns to lie within 180 degrees of ``area_id``'s.
     """
     shared_dir(places.sparkSession)
-    # A shorter chord than this has a geodesic within reach, however much the ellipsoid bends.
-    bend = WGS84_A * (1 - WGS84_F) ** 2
-    side = 0.999 * 2 * bend * np.sin(reach / bend / 2) / np.sqrt(3)
-    if not 12 <= reach <= 5_000_000:
-        raise ValueError("reach must lie between 12 metres and 5,000 km")
+    if not 50 <= reach <= 5_000_000:
+        raise ValueError("reach must lie between 50 metres and 5,000 km")
     usable = F.col("lat").between(-90, 90) & (F.abs("lon") < float("inf"))
-    placed = places.filter(usable).withColumn("cube", _cube(F.col("lon"), F.col("lat"), float(side))).checkpoint()
+    placed = places.filter(usable).withColumn("cube", _cube(F.col("lon"), F.col("lat"), _side(reach))).checkpoint()
     positions = placed.select("cube", F.col("lon").alias("x"), F.col("lat").alias("y")).distinct()
     roots = connected_components(close_cubes(positions, reach)).withColumnRenamed("node", "cube")
     grouped = placed.join(roots, "cube", "left").withColumn("root", F.coalesce("root", "cube")).checkpoint()
