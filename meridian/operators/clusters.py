@@ -103,10 +103,10 @@ def hull(points: np.ndarray) -> np.ndarray:
     return np.array(chain(points.tolist()) + chain(points[::-1].tolist()))
 
 
-def _corners(of: pd.DataFrame) -> pd.DataFrame:
-    """One row for the positions (x, y) of an area or a part of one: the corners of their hull."""
-    ring = [{"x": x, "y": y} for x, y in hull(of[["x", "y"]].to_numpy()).tolist()]
-    return pd.DataFrame({"area_id": [of["area_id"].iloc[0]], "ring": [ring]})
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+def _corners(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Corners (x, y) of the hull of each row's positions."""
+    return pd.Series([hull(np.column_stack(at)).tolist() for at in zip(x, y)], dtype=object)
 
 
 def group_places(places: DataFrame, reach: float = 10_000.0, least: int = 3) -> DataFrame:
@@ -139,9 +139,11 @@ def group_places(places: DataFrame, reach: float = 10_000.0, least: int = 3) ->
     part = F.pmod(F.xxhash64("ne_id"), F.ceil(F.col("n_places") / _HULL))
     corners = grouped.join(areas.select("root", "area_id", "start", "n_places"), "root").select(
         "area_id", part.alias("part"), (F.col("lon") - 360 * turns).alias("x"), F.col("lat").alias("y"))
-    ringed = "area_id long, ring array<struct<x double, y double>>"
-    parts = corners.groupBy("area_id", "part").applyInPandas(_corners, ringed).select("area_id", F.inline("ring"))
-    shapes = parts.groupBy("area_id").applyInPandas(_corners, ringed)
+    hulls = lambda table, *keys: (table.groupBy(*keys).agg(F.collect_list(F.struct("x", "y")).alias("at"))
+                                  .select("area_id", _corners("at.x", "at.y").alias("ring")))
+    parts = hulls(corners, "area_id", "part").select("area_id", F.explode("ring").alias("at"))
+    shapes = (hulls(parts.select("area_id", F.col("at")[0].alias("x"), F.col("at")[1].alias("y")), "area_id")
+              .withColumn("ring", F.transform("ring", lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))))
     ring = F.col("ring")
     shape = (F.when(F.size(ring) == 1, make_geometry(F.lit("Point"), points=ring))
              .when(F.size(ring) == 2, make_geometry(F.lit("LineString"), lines=F.array(ring)))
