@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meridian.functions.geometry import parse_geojson
-from meridian.operators.spatial_join import spatial_join
+from meridian.operators.spatial_join import build_index, join_index, spatial_join
 
 
 def _brute(px, py, rings, points=()):
@@ -91,3 +91,19 @@ def test_very_wide_region_gets_wider_cells(spark):
     for limits in ({}, {"broadcast_limit": 0, "hot_cell_rows": 5}):
         got = spatial_join(spark.createDataFrame(pts, "pid long, x double, y double"), regions, x="x", y="y", region_key=["rid"], **limits)
         assert sorted((r.pid, r.rid) for r in got.select("pid", "rid").collect()) == expected
+
+
+def test_small_regions_get_small_cells(spark):
+    """Hundreds of regions within one degree must not share a cell, or every point there meets them all."""
+    side, across = 1 / 32, 20
+    corner = [(k, (k % across) * side, (k // across) * side) for k in range(across * across)]
+    rings = {k: [(x, y), (x + side, y), (x + side, y + side), (x, y + side), (x, y)] for k, x, y in corner}
+    regions = spark.createDataFrame([(k, f'{{"type":"Polygon","coordinates":[{[list(p) for p in ring]}]}}') for k, ring in rings.items()],
+                                    "rid long, g string").withColumn("geometry", parse_geojson(F.col("g"))).drop("g")
+    index = build_index(regions, region_key=["rid"])
+    assert index.cells.groupBy("_side", "cx", "cy").count().agg(F.max("count")).first()[0] <= 16
+    rnd = random.Random(11)
+    pts = [(i, rnd.randint(-8, 168) / 256, rnd.randint(-8, 168) / 256) for i in range(200)]
+    got = join_index(spark.createDataFrame(pts, "pid long, x double, y double"), index, x="x", y="y")
+    expected = sorted((i, k) for i, x, y in pts for k, ring in rings.items() if _brute(x, y, [ring]))
+    assert sorted((r.pid, r.rid) for r in got.select("pid", "rid").collect()) == expected
