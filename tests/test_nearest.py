@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -71,3 +72,17 @@ def test_job_keeps_every_lost_place(spark, sf01):
     assert found.count() == lost.count()
     row = found.agg(F.count_if(F.col("distance_km").isNull()).alias("none"), F.min("distance_km").alias("least"), F.max("distance_km").alias("most")).first()
     assert row.none == lost.filter("abs(lat) > 90").count() and 0 <= row.least and row.most < 20_004
+
+
+def test_crowded_cells_do_not_pair_all_points_with_all_edges():
+    """Points and short edges that fill one degree evenly; each point has few edges near it."""
+    across, points = 150, 15_000
+    corner = np.stack(np.meshgrid(np.arange(across), np.arange(across)), axis=-1).reshape(-1, 2) / across
+    ends = np.hstack([corner, corner + [0.2 / across, 0]])
+    random = np.random.default_rng(3)
+    chosen = random.integers(0, len(ends), points)
+    x, y = (ends[chosen, :2] + random.uniform(0, 0.2, (points, 2)) / across).T
+    began = time.process_time()
+    ids, metres = nearest.nearest_edges(x, y, ends, np.arange(len(ends)))
+    assert time.process_time() - began < 25
+    assert (ids == chosen).all() and metres == pytest.approx(nearest.distance(x, y, x, np.repeat(0.0, points) + ends[chosen, 1]), abs=0.01)
