@@ -107,3 +107,12 @@ def test_small_regions_get_small_cells(spark):
     got = join_index(spark.createDataFrame(pts, "pid long, x double, y double"), index, x="x", y="y")
     expected = sorted((i, k) for i, x, y in pts for k, ring in rings.items() if _brute(x, y, [ring]))
     assert sorted((r.pid, r.rid) for r in got.select("pid", "rid").collect()) == expected
+
+
+def test_cells_hold_what_points_are_compared_with(spark):
+    """A triangle over two cells: edges carry their range of heights, and only those that leave a cell eastwards are steps."""
+    triangle = '{"type":"Polygon","coordinates":[[[0.25,0.25],[1.75,0.5],[0.5,0.75],[0.25,0.25]]]}'
+    regions = spark.createDataFrame([(1, triangle)], "rid long, g string").withColumn("geometry", parse_geojson(F.col("g"))).drop("g")
+    cells = {r.cx: r for r in build_index(regions, region_key=["rid"], cell_size=1.0).cells.collect()}
+    assert sorted((e.lo, e.hi) for e in cells[0].cell_edges) == [(0.25, 0.5), (0.25, 0.75), (0.5, 0.75)]
+    assert cells[0].steps == [0.5, 0.5] and cells[1].steps == []
