@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.wkb import wkb_to_geometry
 
 GEOPARQUET_VERSION = "1.0.0"
+_GROUP_BYTES = 16 << 20
 
 # PROJJSON definition of EPSG:4326, as GeoParquet requires it in the footer.
 WGS84_PROJJSON = {
@@ -74,18 +75,24 @@ def open_store(uri: str):
 
 
 def _stamp(uri: str, geo: str) -> str:
-    """Copy a part file row group by row group, with the ``geo`` entry in its footer, and put the copy in its place."""
+    """Copy a part file piece by piece, with the ``geo`` entry in its footer, and put the copy in its place.
+
+    Row groups of more than ``_GROUP_BYTES`` are split, so that memory doesn't grow with them.
+    """
     import pyarrow.parquet as pq
     from pyarrow import fs
 
     store, path = open_store(uri)
     copy = path + ".geo-tmp"
     with store.open_input_file(path) as source:
-        file = pq.ParquetFile(source)
+        file = pq.ParquetFile(source, buffer_size=1 << 20, pre_buffer=False)
         schema = file.schema_arrow.with_metadata({**(file.schema_arrow.metadata or {}), b"geo": geo.encode()})
         with pq.ParquetWriter(copy, schema, filesystem=store) as out:
             for group in range(file.num_row_groups):
-                out.write_table(file.read_row_group(group).replace_schema_metadata(schema.metadata))
+                size = file.metadata.row_group(group)
+                rows = max(1, size.num_rows * _GROUP_BYTES // max(size.total_byte_size, _GROUP_BYTES))
+                for piece in file.iter_batches(rows, row_groups=[group]):
+                    out.write_batch(piece.replace_schema_metadata(schema.metadata))
     store.move(copy, path)
     # Hadoop's local file system keeps a checksum beside the file written a moment
     # ago by this same job; it no longer matches the stamped content.

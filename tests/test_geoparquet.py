@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import struct
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.functions.arrow_geometry import in_pieces
 from meridian.functions.geometry import parse_geojson
 from meridian.functions.wkb import geometry_to_wkb
 from meridian.plans.import_jobs import load_region_table
@@ -44,3 +47,19 @@ def test_names_of_crs():
     assert name({"id": {"authority": "EPSG", "code": 2056}}) == "EPSG:2056"
     with pytest.raises(ValueError, match="no EPSG code"):
         name({"name": "local grid"})
+
+
+def test_large_row_groups_are_stamped_in_pieces(tmp_path, monkeypatch):
+    monkeypatch.setattr(geoparquet, "_GROUP_BYTES", 1000)
+    table, path = pa.table({"ne_id": range(5000), "name": [None, "a", "b", "c", "d"] * 1000}), f"{tmp_path}/part.parquet"
+    pq.write_table(table, path)
+    geoparquet._stamp(path, geoparquet.geo_metadata())
+    assert pq.read_table(path).equals(table) and geoparquet.footer_geo(path)["primary_column"] == "geometry"
+    assert pq.ParquetFile(path).metadata.num_row_groups > 5
+
+
+def test_few_shapes_are_converted_at_a_time():
+    sizes = []
+    found = in_pieces(pa.array(range(1000)), lambda piece: sizes.append(len(piece)) or piece)
+    assert found.to_pylist() == list(range(1000)) and max(sizes) <= 100
+    assert len(in_pieces([], lambda piece: pa.array(piece, pa.int64()))) == 0
