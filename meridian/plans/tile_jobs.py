@@ -25,7 +25,7 @@ TILE = ["zoom", "tile_x", "tile_y"]
 _WIDE = math.pi * WEB_MERCATOR_RADIUS
 _HIGH = math.asinh(math.tan(math.radians(WEB_MERCATOR_MAX_LAT))) * WEB_MERCATOR_RADIUS
 _GRID = 2.0**-10  # metres, to which cuts are rounded
-_FEATURES = 50_000  # of a tile in one file
+_FEATURES = 50_000  # of a tile in one file, and places that one task writes
 
 
 def _number(share: Column, count: Column) -> Column:
@@ -68,26 +68,40 @@ def tile_regions(regions: DataFrame, zooms: Iterable[int]) -> DataFrame:
             .withColumns({"tile_x": F.col("tile_x").cast("int"), "tile_y": F.col("tile_y").cast("int")}))
 
 
-def write_tiles(regions: DataFrame, places: DataFrame, path: str) -> None:
-    """Write a folder for each tile with its features as GeoJSON in degrees, one a line; tiles with many features get several files."""
-    both = None
-    for layer, shapes, fields in (("regions", regions.withColumn("geometry", to_wgs84(F.col("geometry"))), WEB_REGION_FIELDS),
-                                  ("places", places.withColumn("geometry", point(F.col("_x"), F.col("_y"))), WEB_PLACE_FIELDS)):
-        kept = [c for c in fields if c in shapes.columns]
-        features = feature_json(shapes.withColumn("layer", F.lit(layer)), properties=["layer", *kept], keep=TILE)
-        both = features if both is None else both.unionByName(features)
-    crowded = both.groupBy(*TILE).agg(F.ceil(F.count("*") / _FEATURES).alias("files")).filter("files > 1")
-    spread = both.join(F.broadcast(crowded), TILE, "left").withColumn("file", F.pmod(F.xxhash64("feature"), F.coalesce("files", F.lit(1))))
-    spread.repartition(*TILE, "file").select(*TILE, "feature").write.mode("overwrite").partitionBy(*TILE).text(path)
+def write_tiles(regions: DataFrame, places: DataFrame, zooms: Iterable[int], files: int, path: str) -> None:
+    """Write a folder for each tile with its features as GeoJSON in degrees, one a line, in gzip files; tiles with many features get several.
+
+    ``regions`` come cut to their tiles.  Places belong to a tile of every zoom and
+    take most of the room, so each moves once, to about ``files`` parts of the map,
+    and is repeated only where it is written.
+    """
+    crowded = regions.groupBy(*TILE).agg(F.ceil(F.count("*") / _FEATURES).alias("files")).filter("files > 1")
+    shapes = (regions.join(F.broadcast(crowded), TILE, "left")
+              .repartition(*TILE, F.pmod(F.xxhash64("geometry"), F.coalesce("files", F.lit(1)))).withColumn("geometry", to_wgs84(F.col("geometry"))))
+    placed = tile_places(places, [max(zooms)]).repartitionByRange(files, "tile_x", "tile_y", "_x", "_y").drop(*TILE)
+    points = placed.withColumn("geometry", point(F.col("_x"), F.col("_y")))
+
+    def features(table: DataFrame, layer: str, fields: list[str], keep: list[str]) -> DataFrame:
+        return feature_json(table.withColumn("layer", F.lit(layer)), properties=["layer", *[c for c in fields if c in table.columns]], keep=keep)
+
+    repeated = tile_places(features(points, "places", WEB_PLACE_FIELDS, ["_x", "_y"]), zooms).select(*TILE, "feature")
+    both = features(shapes, "regions", WEB_REGION_FIELDS, TILE).unionByName(repeated)
+    both.write.mode("overwrite").option("compression", "gzip").partitionBy(*TILE).text(path)
 
 
 def publish_map_tiles(spark: SparkSession, data_dir: str, zooms: Iterable[int] = range(7), path: str | None = None) -> DataFrame:
     """Publish both standardized layers as map tiles and count the features of each tile."""
     zooms, target = list(zooms), path or work_path(spark, "tiles")
     regions = tile_regions(layers.regions(spark, data_dir).select(*WEB_REGION_FIELDS, "geometry"), zooms).checkpoint()
-    places = tile_places(layers.places(spark, data_dir).select(*WEB_PLACE_FIELDS, "_x", "_y"), zooms)
-    write_tiles(regions, places, target)
+    places = layers.places(spark, data_dir).select(*WEB_PLACE_FIELDS, "_x", "_y")
+    smallest = tile_places(places, [max(zooms)]).groupBy(*TILE).count().withColumnRenamed("zoom", "deepest").checkpoint()
+    total = smallest.agg(F.sum("count")).first()[0] or 0
+    write_tiles(regions, places, zooms, max(1, math.ceil(total / _FEATURES)), target)
     log.info("wrote %s: %.3f MB", target, output_size_mb(spark, target))
-    counted = lambda table, name: table.groupBy(*TILE).agg(F.count("*").alias(name))
+    # A tile holds what the tiles in it hold.
+    outer = [F.expr(f"shiftright({c}, deepest - zoom)").alias(c) for c in TILE[1:]]
+    n_places = (smallest.withColumn("zoom", F.explode(F.array(*map(F.lit, zooms)))).select("zoom", *outer, "count")
+                .groupBy(*TILE).agg(F.sum("count").alias("n_places")))
+    n_regions = regions.groupBy(*TILE).agg(F.count("*").alias("n_regions"))
     none = lambda name: F.coalesce(name, F.lit(0)).alias(name)
-    return counted(regions, "n_regions").join(counted(places, "n_places"), TILE, "full").select(*TILE, none("n_regions"), none("n_places"))
+    return n_regions.join(n_places, TILE, "full").select(*TILE, none("n_regions"), none("n_places"))

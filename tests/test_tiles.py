@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from meridian.functions.geometry import parse_geojson, planar_area
+from meridian.functions.geometry import GEOMETRY, parse_geojson, planar_area
 from meridian.operators.crs import to_web_mercator
 from meridian.plans import layers, tile_jobs
 
@@ -44,3 +44,14 @@ def test_pyramid_of_a_real_layer(spark, sf01, tmp_path):
     shapes = lines.filter("layer = 'regions'").select("zoom", planar_area(to_web_mercator(parse_geojson(F.get_json_object("value", "$.geometry")))).alias("a"))
     total = {r.zoom: r.a for r in shapes.groupBy("zoom").agg(F.sum("a").alias("a")).collect()}
     assert max(total.values()) - min(total.values()) < 1e-6 * max(total.values())
+
+
+def test_places_of_all_zooms_take_little_room(spark, tmp_path):
+    """The pyramid repeats each place at every zoom, but its files take less room than the places' text at one."""
+    places = spark.range(20_000).selectExpr("concat('Town ', id) name", "id pop_max", "'ABC' adm0_a3", "'Land' adm0name", "id % 200 / 2.0 _x", "id / 500.0 _y")
+    regions = spark.createDataFrame([], f"name string, adm1_code string, admin string, geometry {GEOMETRY.simpleString()}, zoom int, tile_x int, tile_y int")
+    tile_jobs.write_tiles(regions, places, range(7), 3, str(tmp_path))
+    lines = spark.read.text(str(tmp_path))
+    assert {r.zoom: r["count"] for r in lines.groupBy("zoom").count().collect()} == dict.fromkeys(range(7), 20_000)
+    text = lines.filter("zoom = 0").agg(F.sum(F.length("value"))).first()[0]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("part-*")) < text
