@@ -44,6 +44,15 @@ def test_template_is_what_different_pages_share(spark):
     assert found["storie", 7] == "Story 7 has a text of its own, number 7."
 
 
+def test_template_tells_what_belongs_to_a_marked_article(spark):
+    """A headline above the article is its own; a slogan in the same place isn't, and the article keeps what all pages share."""
+    page = "<body><div><h1>Headline {0}</h1><p>Read by many</p></div><article><p>Story {0} has a text of its own, which is number {0}.</p><p>All rights reserved</p></article>"
+    rows = [(i, "http://h.example/", page.replace("{0}", str(i))) for i in range(30)] + [(90, "http://alone.example/", page.replace("{0}", "x"))]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[7] == "Headline 7\n\nStory 7 has a text of its own, which is number 7.\n\nAll rights reserved"
+    assert found[90] == "Story x has a text of its own, which is number x.\n\nAll rights reserved"
+
+
 @pytest.mark.parametrize("html, texts", [
     ('<html class="no-sidebar"><body class="has-sidebar widget"><article class="share"><p>Story</p><div class="ad">Buy</div></article>', ["Story"]),
     ('<body id="header"><div class="sidebar"><main><p>Story</p></main></div>', ["Story"]),
