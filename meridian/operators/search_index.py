@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 import pandas as pd
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import shared_dir
+
+_PLACES = 100_000  # in one task, about; each has a row for every beginning of its name
+
 
 def search_form(name: str | None) -> str | None:
     """A name as visitors type it: lower case, without accents, single blanks, none at the ends."""
@@ -23,6 +28,13 @@ def _search_forms(names: pd.Series) -> pd.Series:
     return names.map(search_form)
 
 
+def by_form(places: DataFrame) -> DataFrame:
+    """``places`` with their search form ``_form``, which isn't empty, in its order and in parts of about ``_PLACES`` rows."""
+    shared_dir(places.sparkSession)
+    named = places.withColumn("_form", _search_forms.asNondeterministic()("name")).filter("_form != ''").checkpoint()
+    return named.repartitionByRange(max(1, math.ceil(named.count() / _PLACES)), "_form", "ne_id")
+
+
 def best_by_prefix(places: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` places with the highest ``pop_max`` for every beginning of a search form that doesn't end in a blank.
 
@@ -30,11 +42,11 @@ def best_by_prefix(places: DataFrame, k: int = 10) -> DataFrame:
     and ``lat``.  A missing population counts as 0 and ties go to the smaller
     ``ne_id``; names that are null or blank are left out.  Each task keeps only
     its own ``k`` best of a prefix before rows are shuffled, so short prefixes,
-    which many places share, stay small.
+    which many places share, stay small.  Tasks hold neighbours in the alphabet,
+    so they settle most long prefixes on their own.
     """
-    named = places.withColumn("_form", _search_forms.asNondeterministic()("name")).filter("_form != ''")
     beginnings = F.transform(F.sequence(F.lit(1), F.length("_form")), lambda n: F.substring(F.col("_form"), F.lit(1), n))
-    each = named.withColumn("prefix", F.explode(F.filter(beginnings, lambda p: ~p.endswith(" "))))
+    each = by_form(places).withColumn("prefix", F.explode(F.filter(beginnings, lambda p: ~p.endswith(" "))))
     order = Window.partitionBy("prefix").orderBy(F.coalesce("pop_max", F.lit(0)).desc(), "ne_id")
     return each.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "prefix", "rank", "ne_id", "name", "pop_max", "lon", "lat")

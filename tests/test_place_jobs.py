@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from meridian.operators import search_index
 from meridian.operators.population import fill_population
 from meridian.operators.search_index import best_by_prefix, search_form
 from meridian.plans import layers, place_jobs
@@ -77,3 +78,13 @@ def test_index_of_a_real_layer(spark, sf001, tmp_path):
     assert top.pop_max == one.pop_max
     files = json.loads((tmp_path / "index.json").read_text())["files"]
     assert files > 1 and sum(len(json.loads((tmp_path / f"{n}.json").read_text())) for n in range(files)) == best.select("prefix").distinct().count()
+
+
+def test_search_index_is_built_in_parts_of_bounded_size(spark, monkeypatch):
+    """However many places there are, also of one name, no task gets them all."""
+    monkeypatch.setattr(search_index, "_PLACES", 100)
+    places = spark.range(0, 2000, 1, 1).selectExpr("id ne_id", "if(id % 2 = 0, 'Newtown', concat('Town ', id)) name", "id pop_max", "0D lon", "0D lat")
+    sizes = [len(part) for part in search_index.by_form(places).rdd.glom().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 300
+    best = {(r.prefix, r["rank"]): r.ne_id for r in best_by_prefix(places, 2).collect()}
+    assert [best[x] for x in (("newtown", 1), ("newtown", 2), ("t", 1), ("town 7", 1))] == [1998, 1996, 1999, 799]
