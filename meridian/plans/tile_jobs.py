@@ -25,7 +25,7 @@ TILE = ["zoom", "tile_x", "tile_y"]
 _WIDE = math.pi * WEB_MERCATOR_RADIUS
 _HIGH = math.asinh(math.tan(math.radians(WEB_MERCATOR_MAX_LAT))) * WEB_MERCATOR_RADIUS
 _GRID = 2.0**-10  # metres, to which cuts are rounded
-_FEATURES = 50_000  # of a tile in one file, and places that one task writes
+_FEATURES = 50_000  # of a tile in one file, and places that one task writes at most
 
 
 def _number(share: Column, count: Column) -> Column:
@@ -72,12 +72,12 @@ def write_tiles(regions: DataFrame, places: DataFrame, zooms: Iterable[int], fil
     """Write a folder for each tile with its features as GeoJSON in degrees, one a line, in gzip files; tiles with many features get several.
 
     ``regions`` come cut to their tiles.  Places belong to a tile of every zoom and
-    take most of the room, so each moves once, to about ``files`` parts of the map,
-    and is repeated only where it is written.
+    take most of the room, so each moves once and is repeated only where it is
+    written.  About ``files`` tasks write either layer.
     """
-    crowded = regions.groupBy(*TILE).agg(F.ceil(F.count("*") / _FEATURES).alias("files")).filter("files > 1")
+    crowded = regions.groupBy(*TILE).agg(F.ceil(F.count("*") / _FEATURES).alias("pieces")).filter("pieces > 1")
     shapes = (regions.join(F.broadcast(crowded), TILE, "left")
-              .repartition(*TILE, F.pmod(F.xxhash64("geometry"), F.coalesce("files", F.lit(1)))).withColumn("geometry", to_wgs84(F.col("geometry"))))
+              .repartition(files, *TILE, F.pmod(F.xxhash64("geometry"), F.coalesce("pieces", F.lit(1)))).withColumn("geometry", to_wgs84(F.col("geometry"))))
     placed = tile_places(places, [max(zooms)]).repartitionByRange(files, "tile_x", "tile_y", "_x", "_y").drop(*TILE)
     points = placed.withColumn("geometry", point(F.col("_x"), F.col("_y")))
 
@@ -96,7 +96,8 @@ def publish_map_tiles(spark: SparkSession, data_dir: str, zooms: Iterable[int] =
     places = layers.places(spark, data_dir).select(*WEB_PLACE_FIELDS, "_x", "_y")
     smallest = tile_places(places, [max(zooms)]).groupBy(*TILE).count().withColumnRenamed("zoom", "deepest").checkpoint()
     total = smallest.agg(F.sum("count")).first()[0] or 0
-    write_tiles(regions, places, zooms, max(1, math.ceil(total / _FEATURES)), target)
+    # Few places can still have thousands of tiles, which all cores then write.
+    write_tiles(regions, places, zooms, max(spark.sparkContext.defaultParallelism, math.ceil(total / _FEATURES)), target)
     log.info("wrote %s: %.3f MB", target, output_size_mb(spark, target))
     # A tile holds what the tiles in it hold.
     outer = [F.expr(f"shiftright({c}, deepest - zoom)").alias(c) for c in TILE[1:]]
